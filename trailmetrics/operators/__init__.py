@@ -1,5 +1,6 @@
 """Reusable DataFrame operators: steps, lookups, ranking, range joins, pivots, PageRank."""
 
+from trailmetrics.operators.intervals import overlapping_pairs
 from trailmetrics.operators.lookup import bounded_broadcast, clean_dictionary, label
 from trailmetrics.operators.pagerank import pagerank
 from trailmetrics.operators.rangejoin import bucket_ranges, range_lookup
@@ -14,6 +15,7 @@ __all__ = [
     "label",
     "number_steps",
     "ordered_values",
+    "overlapping_pairs",
     "pagerank",
     "pivot_fill",
     "range_lookup",

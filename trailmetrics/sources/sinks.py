@@ -42,3 +42,22 @@ def write_ordered_text(df: DataFrame, path: str, order: Sequence, sep: str = "\t
     """Text lines in a global order: range-partitioned so file i holds only rows before file i+1."""
     line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
     df.orderBy(*order).select(line.alias("value")).write.mode(mode).text(path)
+
+
+def append_table(df: DataFrame, table: str, path: str | None = None, by: Sequence[str] = ()) -> None:
+    """Appends ``df`` to catalog table ``table``, creating it (at ``path`` if given) when absent.
+
+    Rows already in the table stay; the column order of an existing table is respected by
+    matching columns by name.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        target = spark.table(table).columns
+        df.select(*target).write.insertInto(table)
+        return
+    writer = df.write.mode("append").format("parquet")
+    if path is not None:
+        writer = writer.option("path", path)
+    if by:
+        writer = writer.partitionBy(*by)
+    writer.saveAsTable(table)
