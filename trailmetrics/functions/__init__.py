@@ -16,6 +16,7 @@ from trailmetrics.functions.times import (
     chinese_day,
     parse_chinese,
     parse_compact,
+    parse_log_time,
     parse_wallclock,
     seconds_between,
     week_start,
@@ -39,6 +40,7 @@ __all__ = [
     "ip_number",
     "parse_chinese",
     "parse_compact",
+    "parse_log_time",
     "parse_wallclock",
     "seconds_between",
     "tokens",

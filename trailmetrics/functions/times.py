@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # 'yyyy-MM-dd HH:mm:ss', also with 'T' and a trailing UTC offset that is discarded.
 ISO_LIKE = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})([+-]\d{2}:?\d{2})?$"
+# Web log time: 'yyyy-MM-ddTHH:mm:ss' followed by any offset that starts with '+' or '-'.
+LOG_TIME = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:[+-].*)?$"
 # Exactly 'yyyy-MM-dd HH:mm:ss'.
 PLAIN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 # 'yyyyMMddHHmmss'.
@@ -40,6 +42,11 @@ def parse_wallclock(text: Column | str, strict: bool = False) -> Column:
     return _parts_to_ts(_col(text), PLAIN if strict else ISO_LIKE)
 
 
+def parse_log_time(text: Column | str) -> Column:
+    """Wall-clock TIMESTAMP_NTZ of a web log time; whatever offset follows is dropped, not applied."""
+    return _parts_to_ts(_col(text), LOG_TIME)
+
+
 def parse_compact(text: Column | str) -> Column:
     """Wall-clock TIMESTAMP_NTZ from 'yyyyMMddHHmmss'."""
     return _parts_to_ts(_col(text), COMPACT)
