@@ -1,14 +1,16 @@
 """PageRank by repeated propagation over an edge table, until the ranks stop changing.
 
 Each pass is one join of the weighted edges with the current ranks and one aggregate by
-target. The edge table is hash-partitioned by source once and reused, and the rank table
-is checkpointed after every pass, so the plan never grows with the number of passes and a
-lost executor only recomputes one pass. One scalar per pass (total change and the rank
-mass of nodes without out-edges) is all that reaches the driver.
+target. The edge table is hash-partitioned by source once, checkpointed and cached. The
+rank table of each pass is cached and computed by the pass's convergence check; every
+``checkpoint_every`` passes it is also checkpointed to the shared folder, so the plan never
+grows by more than that many passes and a lost executor recomputes at most that many. One
+row per pass (total change and the rank mass of nodes without out-edges) reaches the driver.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-9,
     max_iter: int = 1000,
+    checkpoint_every: int = 1,
 ) -> DataFrame:
     """Ranks of ``nodes`` (column ``node``) under ``edges`` (``src``, ``dst``, ``count``).
 
@@ -36,6 +39,7 @@ def pagerank(
         .select("src", "dst", (F.col("count") / F.col("_out")).alias("w"))
         .repartition("src")
         .checkpoint()
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     with_out = nodes.join(totals.select(F.col("src").alias("node"), F.lit(True).alias("_has_out")), "node", "left")
     n = nodes.count()
@@ -48,26 +52,30 @@ def pagerank(
     ).repartition("node").checkpoint()
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for _ in range(max_iter):
+    cached: list[DataFrame] = []
+    for i in range(1, max_iter + 1):
         contrib = (
             weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("w") * F.col("rank")).alias("_in"))
         )
-        new = (
-            ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-            .select(
-                "node",
-                "dangling",
-                (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
-                F.col("rank").alias("_old"),
-            )
-            .checkpoint()
+        new = ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
+            "node",
+            "dangling",
+            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
+            F.col("rank").alias("_old"),
         )
+        new = new.checkpoint() if i % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(new)
         change, dangling_mass = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))), F.sum(F.when(F.col("dangling"), F.col("rank")))
         ).first()
         dangling_mass = dangling_mass or 0.0
+        if i % checkpoint_every == 0:
+            # the checkpoint holds this pass; earlier cached passes are no longer needed
+            for old in cached[:-1]:
+                old.unpersist()
+            cached = cached[-1:]
         ranks = new.drop("_old")
         if change < tol:
             break

@@ -60,7 +60,8 @@ def quarantine_game_events(events: DataFrame, path: str) -> DataFrame:
     from one pass over the input.
     """
     parsed = parse_game_event_times(events)
-    write_parquet(parsed.withColumn("_part", F.when(F.col("valid"), "valid").otherwise("quarantine")), path, by=["_part"])
+    part = F.when(F.col("valid"), "valid").otherwise("quarantine")
+    write_parquet(parsed.withColumn("_part", part), path, by=["_part"], rebalance=True)
     spark = events.sparkSession
     return spark.read.parquet(path).drop("_part").select(*parsed.columns)
 

@@ -48,7 +48,7 @@ def ingest_page_views(views: DataFrame, table: str, quarantine: str) -> DataFram
         good = marked.filter(F.col("reason").isNull()).drop("reason").withColumn(
             "event_hour", F.date_trunc("hour", parse_wallclock("addtime", strict=True)).cast("timestamp_ntz")
         )
-        write_parquet(good, table, by=["dt"])
+        write_parquet(good, table, by=["dt"], rebalance=True)
         write_parquet(marked.filter(F.col("reason").isNotNull()), quarantine)
     finally:
         marked.unpersist()
@@ -104,7 +104,7 @@ def merge_late_views(batch: DataFrame, table: str) -> DataFrame:
     else:
         merged = arriving
     fixed = merged.distinct().checkpoint()
-    write_parquet(fixed.repartition("hour"), table, by=["hour"])
+    write_parquet(fixed, table, by=["hour"], rebalance=True)
     return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
 
 

@@ -12,20 +12,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_parquet(df: DataFrame, path: str, by: Sequence[str] = (), mode: str = "overwrite") -> None:
+def _balanced(df: DataFrame, by: Sequence[str], rebalance: bool) -> DataFrame:
+    """With ``rebalance``, a REBALANCE by the partition columns: rows of one partition value
+    meet in few tasks (few files per folder), while adaptive execution splits a value too
+    large for one task and merges small ones."""
+    return df.hint("rebalance", *by) if rebalance and by else df
+
+
+def write_parquet(
+    df: DataFrame, path: str, by: Sequence[str] = (), mode: str = "overwrite", rebalance: bool = False
+) -> None:
     """Parquet, partitioned by ``by``; ``overwrite`` replaces only the partitions written."""
-    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    writer = _balanced(df, by, rebalance).write.mode(mode).option("partitionOverwriteMode", "dynamic")
     if by:
         writer = writer.partitionBy(*by)
     writer.parquet(path)
 
 
 def write_csv(
-    df: DataFrame, path: str, by: Sequence[str] = (), mode: str = "overwrite", single_file: bool = False
+    df: DataFrame,
+    path: str,
+    by: Sequence[str] = (),
+    mode: str = "overwrite",
+    single_file: bool = False,
+    rebalance: bool = False,
 ) -> None:
     """Header CSV, partitioned by ``by``; ``single_file`` is for small reports only."""
-    if single_file:
-        df = df.coalesce(1)
+    df = df.coalesce(1) if single_file else _balanced(df, by, rebalance)
     writer = df.write.mode(mode).option("header", True).option("partitionOverwriteMode", "dynamic")
     if by:
         writer = writer.partitionBy(*by)
