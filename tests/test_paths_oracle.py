@@ -36,3 +36,11 @@ def test_matches_sql(spark, sf, job, sql):
 def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same(job(spark, odd), duck(odd), sql)
+
+
+@pytest.mark.parametrize("root", ["sf0.01", "odd"])
+def test_path_daily_average_with_a_low_threshold(spark, data_root, root):
+    folder = f"{data_root}/{root}"
+    job = paths.path_daily_average(paths.home_module_paths_job(spark, folder), min_avg=0.05)
+    assert job.count() > 0
+    assert_same(job, duck(folder), paths.path_daily_average_sql(0.05))

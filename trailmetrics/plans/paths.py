@@ -723,3 +723,25 @@ def path_daily_average(
 
 def path_daily_average_job(spark: SparkSession, root: str, min_avg: float = 1000.0) -> DataFrame:
     return path_daily_average(home_module_paths_job(spark, root), min_avg)
+
+
+def path_daily_average_sql(min_avg: float = 1000.0) -> str:
+    """The SQL statement of ``path_daily_average_job`` for threshold ``min_avg``."""
+    months = span_months("2025-11-02", "2026-02-21")
+    grid = ", ".join(f"('{m}', {n})" for m, n in months)
+    total = sum(n for _, n in months)
+    return (
+        "with hp as (" + HOME_MODULE_PATHS_SQL + f"""),
+p as (select uv, ddate, array_to_string(path, '|') as path from hp
+      where len(path) > 0 and ddate between '20251102' and '20260221'),
+d as (select path, ddate, count(distinct uv) as uv from p group by 1, 2),
+m as (select path, substr(ddate, 1, 4) || '-' || substr(ddate, 5, 2) as month, sum(uv) as uv from d group by 1, 2),
+o as (select path, sum(uv) / {total} as overall_avg_uv from m group by 1 having sum(uv) / {total} >= {min_avg}),
+g as (select * from (values {grid}) t(month, ndays))
+select o.path, g.month, coalesce(m.uv, 0) / g.ndays as avg_uv, o.overall_avg_uv
+from o cross join g left join m on m.path = o.path and m.month = g.month
+"""
+    )
+
+
+PATH_DAILY_AVERAGE_SQL = path_daily_average_sql()
