@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmetrics.operators.lookup import BROADCAST_MAX_ROWS
 from trailmetrics.session import shared_dir
 
 
@@ -52,14 +53,21 @@ def pagerank(
     ).repartition("node").checkpoint()
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     base = (1.0 - damping) / n
+    # with a node count under the broadcast bound, the rank vector and the incoming sums are
+    # broadcast, so a pass shuffles only the per-target sums; above it, both joins shuffle
+    small = n <= BROADCAST_MAX_ROWS
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     cached: list[DataFrame] = []
     for i in range(1, max_iter + 1):
         contrib = (
-            weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            weighted.join(side(ranks.select(F.col("node").alias("src"), "rank")), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("w") * F.col("rank")).alias("_in"))
         )
-        new = ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
+        new = ranks.join(side(contrib.withColumnRenamed("dst", "node")), "node", "left").select(
             "node",
             "dangling",
             (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
