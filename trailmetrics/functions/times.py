@@ -1,8 +1,13 @@
 """Wall-clock time parsing and calendar keys.
 
 The logs write local wall-clock time as text in several layouts. Parsing goes through
-``try_make_timestamp_ntz`` on the matched parts, so the result never depends on the
-session time zone and invalid text gives NULL rather than an error under ANSI mode.
+``try_make_timestamp_ntz`` on the parts, so the result never depends on the session time
+zone and invalid text gives NULL rather than an error under ANSI mode.
+
+Fixed-width layouts take their parts by position, and a value is accepted only when the
+parsed time formatted back in the same layout gives the text itself: that checks digits,
+separators and field ranges in one comparison, at a fraction of the cost of a regular
+expression per part. Variable-width layouts (the Chinese date) use a regular expression.
 """
 
 from __future__ import annotations
@@ -34,22 +39,49 @@ def _parts_to_ts(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), made)
 
 
+def _positional(text: Column, starts: tuple[int, ...]) -> Column:
+    """The time made of the two-digit fields at ``starts`` after a four-digit year."""
+    year = F.substring(text, 1, 4).try_cast("int")
+    rest = [F.substring(text, i, 2).try_cast("int") for i in starts]
+    return F.try_make_timestamp_ntz(year, *rest)
+
+
+DASHED_STARTS = (6, 9, 12, 15, 18)
+COMPACT_STARTS = (5, 7, 9, 11, 13)
+
+
+def _dashed(text: Column, tail_ok) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-ddTHH:mm:ss' followed by a tail that ``tail_ok`` accepts."""
+    ts = _positional(text, DASHED_STARTS)
+    head = F.substring(text, 1, 19)
+    spaced = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    head_ok = (spaced == head) | (F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss") == head)
+    tail = F.substring(text, 20, 1 << 30)
+    return F.when(head_ok & ((tail == "") | tail_ok(tail)), ts)
+
+
 def parse_wallclock(text: Column | str, strict: bool = False) -> Column:
     """Wall-clock TIMESTAMP_NTZ from 'yyyy-MM-dd HH:mm:ss' or the ISO form with an offset.
 
     The offset is dropped, not applied. With ``strict`` only the plain layout is accepted.
     """
-    return _parts_to_ts(_col(text), PLAIN if strict else ISO_LIKE)
+    t = _col(text)
+    if strict:
+        ts = _positional(t, DASHED_STARTS)
+        return F.when(F.date_format(ts, "yyyy-MM-dd HH:mm:ss") == t, ts)
+    return _dashed(t, lambda tail: tail.rlike(r"^[+-]\d{2}:?\d{2}$"))
 
 
 def parse_log_time(text: Column | str) -> Column:
     """Wall-clock TIMESTAMP_NTZ of a web log time; whatever offset follows is dropped, not applied."""
-    return _parts_to_ts(_col(text), LOG_TIME)
+    return _dashed(_col(text), lambda tail: tail.startswith("+") | tail.startswith("-"))
 
 
 def parse_compact(text: Column | str) -> Column:
     """Wall-clock TIMESTAMP_NTZ from 'yyyyMMddHHmmss'."""
-    return _parts_to_ts(_col(text), COMPACT)
+    t = _col(text)
+    ts = _positional(t, COMPACT_STARTS)
+    return F.when(F.date_format(ts, "yyyyMMddHHmmss") == t, ts)
 
 
 def parse_chinese(text: Column | str) -> Column:
