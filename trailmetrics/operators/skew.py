@@ -1,0 +1,61 @@
+"""Equi-joins whose large side may hold a large share of its rows under one key.
+
+Keys of the large side with more than ``hot_rows`` rows are found with one aggregate (which
+combines on the map side, so a hot key costs nothing there). Rows of those keys are spread
+over ``buckets`` salt values by a hash of chosen columns, and the small side's rows of those
+keys are copied once per salt value; every other key joins on salt 0 as usual. A hot key's
+rows then meet the small side in ``buckets`` tasks instead of one. The hot-key table has at
+most (rows / hot_rows) entries, the bound behind broadcasting it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trailmetrics.operators.lookup import bounded_broadcast
+
+# A key with more rows than this on the large side is salted.
+HOT_GROUP_ROWS = 1_000_000
+# Salt values a hot key's rows are spread over.
+SALT_BUCKETS = 64
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Keys of ``df`` with more than ``hot_rows`` rows."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") > hot_rows).select(*keys)
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    salt_by: Sequence[str],
+    how: str = "inner",
+    hot_rows: int = HOT_GROUP_ROWS,
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """``big.join(small, keys, how)`` with hot keys of ``big`` salted by a hash of ``salt_by``.
+
+    ``small`` should hold few rows per key, as each is copied ``buckets`` times for hot keys.
+    ``how`` is 'inner' or 'left' (rows of ``big`` are kept).
+    """
+    hot = bounded_broadcast(hot_keys(big, keys, hot_rows).withColumn("_hot", F.lit(True)))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(buckets))
+    tagged = (
+        big.join(hot, list(keys), "left")
+        .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)))
+        .drop("_hot")
+    )
+    copies = (
+        small.join(hot, list(keys), "left")
+        .withColumn(
+            "_salt",
+            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
+        )
+        .drop("_hot")
+    )
+    return tagged.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -1,9 +1,9 @@
 """Click-path steps: positions relative to an anchor event within ordered groups.
 
-The recipe is one window over the group keys: number the rows in order, carry the
-position of the first (or last) anchor row to the whole group, and keep the rows whose
-offset from it lies in a range. It needs no UDF and never builds a whole group as an
-array, so long sessions spill like any sort instead of failing in one task's memory.
+``steps_after`` finds each group's anchor with an aggregate, drops the rows before it and
+keeps the next rows with a group-limited ``row_number``, so no task ever holds a whole
+group. ``number_steps`` numbers every row of a group with one window, for groups that are
+bounded by nature (a session). Neither needs a UDF or builds a group as an array.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailmetrics.operators.lookup import BROADCAST_MAX_ROWS, fits_broadcast
+from trailmetrics.operators.skew import HOT_GROUP_ROWS, salted_join
+
 ColumnLike = Column | str
 
 
@@ -36,30 +39,50 @@ def steps_after(
     which: str = "first",
     keep_unanchored: bool = False,
     carry: Sequence[str] = (),
+    hot_rows: int = HOT_GROUP_ROWS,
+    max_broadcast: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Rows at offsets ``lo..hi`` from the first (or ``which="last"``) anchor row of each group.
-
-    Adds ``step`` (offset from the anchor), ``anchor_rn`` and ``anchor_<c>`` for each column
-    ``c`` in ``carry`` (its value on the anchor row). Short groups give fewer rows; groups
-    without an anchor give none, or with ``keep_unanchored`` one row with NULL step so the
-    caller can report an empty path. Repeated rows are separate positions.
+    """Rows at offsets ``lo..hi`` (0 <= lo <= hi) from the first (or ``which="last"``) anchor row.
+
+    Adds ``step`` (offset from the anchor) and ``anchor_<c>`` for each column ``c`` in
+    ``carry`` (its value on the anchor row). Short groups give fewer rows; groups without an
+    anchor give none, or with ``keep_unanchored`` one row of the keys with NULL elsewhere so
+    the caller can report an empty path. Repeated rows are separate positions; among rows
+    tied on ``order`` the anchor comes first.
+
+    The anchor of each group is an aggregate (partial on the map side). Rows join their
+    group's anchor (broadcast when the anchors fit, else a join that salts hot groups), rows
+    before the anchor are dropped, and ``row_number() <= hi + 1`` keeps the rest: Spark cuts
+    each task's share of a group to hi + 1 rows before the rows of a group meet, so even a
+    group holding a large part of the table reaches one task as a few rows.
     """
+    if not 0 <= lo <= hi:
+        raise ValueError("steps_after needs 0 <= lo <= hi")
+    order_cols = _cols(order)
+    rows = df.withColumn("_okey", F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])).withColumn(
+        "_is_anchor", F.coalesce(anchor, F.lit(False))
+    )
     pick = F.min if which == "first" else F.max
-    numbered = number_steps(df.withColumn("_is_anchor", F.coalesce(anchor, F.lit(False))), keys, order, "rn")
-    whole = Window.partitionBy(*keys)
-    packed = F.struct(F.col("rn").alias("rn"), *[F.col(c).alias(c) for c in carry])
-    marked = numbered.withColumn("_a", pick(F.when(F.col("_is_anchor"), packed)).over(whole))
-    marked = marked.withColumn("anchor_rn", F.col("_a.rn"))
+    anchors = (
+        rows.filter(F.col("_is_anchor"))
+        .groupBy(*keys)
+        .agg(pick(F.struct(F.col("_okey").alias("key"), *[F.col(c).alias(c) for c in carry])).alias("_a"))
+    )
+    if fits_broadcast(anchors, max_broadcast):
+        joined = rows.join(F.broadcast(anchors), list(keys))
+    else:
+        joined = salted_join(rows, anchors, keys, ["_okey"], hot_rows=hot_rows)
+    after = joined.filter(F.col("_okey") >= F.col("_a.key"))
+    w = Window.partitionBy(*keys).orderBy(F.col("_okey"), F.col("_is_anchor").desc())
+    kept = after.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= hi + 1)
+    kept = kept.withColumn("step", F.col("_rn") - 1).filter(F.col("step") >= lo)
     for c in carry:
-        marked = marked.withColumn(f"anchor_{c}", F.col(f"_a.{c}"))
-    marked = marked.drop("_a", "_is_anchor")
-    step = F.col("rn") - F.col("anchor_rn")
-    in_range = step.between(lo, hi)
+        kept = kept.withColumn(f"anchor_{c}", F.col(f"_a.{c}"))
+    out = kept.drop("_okey", "_is_anchor", "_a", "_rn")
     if keep_unanchored:
-        # one placeholder row per group without an anchor: its first row, with NULL step
-        placeholder = F.col("anchor_rn").isNull() & (F.col("rn") == 1)
-        return marked.filter(in_range | placeholder).withColumn("step", F.when(F.col("anchor_rn").isNotNull(), step))
-    return marked.filter(in_range).withColumn("step", step)
+        groups = rows.select(*keys).distinct().join(anchors.select(*keys), list(keys), "left_anti")
+        out = out.unionByName(groups, allowMissingColumns=True)
+    return out
 
 
 def step_pv_uv(steps: DataFrame, dim: str, visitor: str, step: str = "step") -> DataFrame:
