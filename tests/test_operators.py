@@ -55,6 +55,7 @@ def test_keep_unanchored_gives_one_placeholder_per_group(spark):
 
 
 def test_salted_join_equals_plain_join(spark):
+    # made-up keys: one hot key, one ordinary key, a NULL key and a key only on the small side
     big = spark.createDataFrame([("k1", i) for i in range(300)] + [("k2", 1), (None, 5)], "k string, v int")
     small = spark.createDataFrame([("k1", "a"), ("k2", "b"), ("k3", "c")], "k string, s string")
     for how in ("inner", "left"):
