@@ -26,6 +26,7 @@ CASES = [
     (traffic.visitor_first_seen_job, traffic.VISITOR_FIRST_SEEN_SQL),
     (traffic.top_urls_per_host_job, traffic.TOP_URLS_PER_HOST_SQL),
     (traffic.export_top_urls_job, traffic.EXPORT_TOP_URLS_SQL),
+    (traffic.channel_agreement_daily_job, traffic.CHANNEL_AGREEMENT_DAILY_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

@@ -331,6 +331,36 @@ select * from r where rank <= 10
 """
 
 
+def channel_agreement_daily(views: DataFrame, own_domains: Sequence[str] = OWN_DOMAINS) -> DataFrame:
+    """Views and distinct visitors per day and pair of stored and derived channel.
+
+    The stored channel is the upstream refertype decoded ('unknown' for stray codes), the
+    derived one comes from the referrer rules of ``classify_traffic``; pairs that differ show
+    where the upstream tagging and the referrer disagree.
+    """
+    keyed = views.select(
+        view_day().alias("day"),
+        decode("refertype", CHANNELS).alias("stored"),
+        derive_channel("referdomain", "searchtype", own_domains).alias("derived"),
+        "suv",
+    )
+    return keyed.groupBy("day", "stored", "derived").agg(
+        F.count(F.lit(1)).alias("pv"), F.count_distinct("suv").alias("uv")
+    )
+
+
+def channel_agreement_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return channel_agreement_daily(page_views(spark, root))
+
+
+CHANNEL_AGREEMENT_DAILY_SQL = f"""
+select {DAY_SQL} as day,
+       coalesce(case refertype when 1 then 'direct' when 2 then 'search' when 3 then 'internal' when 4 then 'external' end, 'unknown') as stored,
+       {CHANNEL_SQL} as derived, count(*)::bigint as pv, count(distinct suv)::bigint as uv
+from page_views group by 1, 2, 3
+"""
+
+
 # ---------------------------------------------------------------- sessions and visitors
 
 
