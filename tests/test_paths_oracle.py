@@ -24,6 +24,7 @@ CASES = [
     (paths.daily_path_groups_job, paths.DAILY_PATH_GROUPS_SQL),
     (paths.monthly_path_report_job, paths.MONTHLY_PATH_REPORT_SQL),
     (paths.label_module_paths_job, paths.LABEL_MODULE_PATHS_SQL),
+    (paths.entry_step_funnel_job, paths.ENTRY_STEP_FUNNEL_SQL),
 ]
 
 

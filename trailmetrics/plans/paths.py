@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailmetrics.functions import CHANNELS, contains_any, decode
@@ -28,7 +28,7 @@ from trailmetrics.operators import (
     steps_after,
     top_k_per_group,
 )
-from trailmetrics.session import run_dir
+from trailmetrics.session import run_dir, shared_dir
 from trailmetrics.sources.sinks import write_report
 from trailmetrics.sources.tables import page_views, read_table
 
@@ -85,8 +85,13 @@ def pages_after_entry_job(
     dt_end: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
-    """Daily job: the step report over an hour range of ``dt``, written as text lines."""
-    report = pages_after_entry(page_views(spark, root, dt_start, dt_end))
+    """Daily job: the step report over an hour range of ``dt``, written as text lines.
+
+    The report is computed once and checkpointed; the text lines and the returned rows both
+    come from the checkpoint.
+    """
+    shared_dir(spark)
+    report = pages_after_entry(page_views(spark, root, dt_start, dt_end)).checkpoint()
     write_report(report.orderBy("step", F.desc("pv"), "url"), out or run_dir(spark, "pages_after_entry"))
     return report
 
@@ -103,6 +108,36 @@ from e where rn - arn between 1 and 3 group by 1, 2
 """
 
 
+def entry_step_funnel(
+    views: DataFrame, page_host: str = PARTNER_HOST, referrer_host: str = PORTAL_HOST, n: int = 3
+) -> DataFrame:
+    """Sessions with an entry view that go on to step k = 0 (the entry) .. n, and their share.
+
+    Entry and steps as in ``pages_after_entry``; share = sessions reaching step k over sessions
+    with an entry. The share is taken over the aggregate of at most n + 1 rows.
+    """
+    v = _views(views, "ssid", "suv", "svn", "addtime", "url", "referdomain")
+    steps = steps_after(v, ["ssid", "suv"], VIEW_ORDER, _entry(page_host, "referdomain", referrer_host), 0, n)
+    per_step = steps.groupBy("step").agg(F.count(F.lit(1)).alias("sessions"))
+    entered = F.max(F.when(F.col("step") == 0, F.col("sessions"))).over(Window.partitionBy())
+    return per_step.select(F.col("step").cast("int"), "sessions", (F.col("sessions") / entered).alias("share"))
+
+
+def entry_step_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    return entry_step_funnel(page_views(spark, root))
+
+
+ENTRY_STEP_FUNNEL_SQL = """
+with v as (
+  select ssid, suv, row_number() over (partition by ssid, suv order by svn, addtime, url) as rn,
+         coalesce(contains(url, 'play.example.net') and contains(referdomain, 'www.example.com'), false) as is_entry
+  from page_views where ssid is not null and suv is not null),
+e as (select *, min(case when is_entry then rn end) over (partition by ssid, suv) as arn from v),
+c as (select cast(rn - arn as integer) as step, count(*)::bigint as sessions from e where rn - arn between 0 and 3 group by 1)
+select step, sessions, sessions / max(case when step = 0 then sessions end) over () as share from c
+"""
+
+
 def path_page_stats(views: DataFrame, page_host: str = PARTNER_HOST, referrer_host: str = PORTAL_HOST, n: int = 3) -> DataFrame:
     """Page totals over steps 1..n after the entry: views and distinct sessions per URL."""
     v = _views(views, "ssid", "suv", "svn", "addtime", "url", "referdomain")
