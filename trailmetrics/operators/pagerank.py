@@ -1,17 +1,19 @@
 """PageRank by repeated propagation over an edge table, until the ranks stop changing.
 
 Each pass is one join of the weighted edges with the current ranks and one aggregate by
-target. The edge table is hash-partitioned by source once, checkpointed and cached. The
-rank table of each pass is cached and computed by the pass's convergence check; every
-``checkpoint_every`` passes it is also checkpointed to the shared folder, so the plan never
-grows by more than that many passes and a lost executor recomputes at most that many. One
-row per pass (total change and the rank mass of nodes without out-edges) reaches the driver.
+target; with a node count under the broadcast bound the rank vector and the incoming sums
+are broadcast, so a pass shuffles only the per-target sums. The edge table is
+hash-partitioned by source once, checkpointed and cached. The rank table of each pass is
+checkpointed to the shared folder, which keeps a pass's plan the same size however many
+passes ran (a pass reads the previous ranks twice, so an uncut plan doubles every pass) and
+bounds what a lost executor recomputes to one pass. The pass's total change and dangling
+mass are observed while the checkpoint is written: two numbers per pass reach the driver.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trailmetrics.operators.lookup import BROADCAST_MAX_ROWS
@@ -24,7 +26,6 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-9,
     max_iter: int = 1000,
-    checkpoint_every: int = 1,
 ) -> DataFrame:
     """Ranks of ``nodes`` (column ``node``) under ``edges`` (``src``, ``dst``, ``count``).
 
@@ -60,8 +61,7 @@ def pagerank(
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
 
-    cached: list[DataFrame] = []
-    for i in range(1, max_iter + 1):
+    for _ in range(max_iter):
         contrib = (
             weighted.join(side(ranks.select(F.col("node").alias("src"), "rank")), "src")
             .groupBy("dst")
@@ -73,18 +73,16 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(new)
-        change, dangling_mass = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old"))), F.sum(F.when(F.col("dangling"), F.col("rank")))
-        ).first()
-        dangling_mass = dangling_mass or 0.0
-        if i % checkpoint_every == 0:
-            # the checkpoint holds this pass; earlier cached passes are no longer needed
-            for old in cached[:-1]:
-                old.unpersist()
-            cached = cached[-1:]
+        # the pass's total change and dangling mass are gathered while the checkpoint is
+        # written, so each pass is a single Spark job
+        stats = Observation()
+        new = new.observe(
+            stats,
+            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("change"),
+            F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling"),
+        ).checkpoint()
+        change, dangling_mass = stats.get["change"], stats.get["dangling"] or 0.0
         ranks = new.drop("_old")
-        if change < tol:
+        if change is None or change < tol:
             break
     return ranks.select("node", "rank")
