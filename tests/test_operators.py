@@ -30,9 +30,9 @@ def _brute_steps(rows, lo, hi, which="first"):
     return sorted(out)
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
+@pytest.mark.parametrize("hot_rows", [50, 1_000_000])
 @pytest.mark.parametrize("which", ["first", "last"])
-def test_steps_after_matches_brute_force(spark, broadcast, which):
+def test_steps_after_matches_brute_force(spark, hot_rows, which):
     # made-up groups: one hot group of 400 rows, small groups, groups without anchor
     rnd = random.Random(7)
     rows = [("hot", i, rnd.random() < 0.05) for i in range(400)]
@@ -40,9 +40,7 @@ def test_steps_after_matches_brute_force(spark, broadcast, which):
         n = rnd.randint(1, 12)
         rows += [(f"g{g}", rnd.randint(0, 50) * 2 + 1, rnd.random() < 0.3) for _ in range(n)]
     df = spark.createDataFrame(rows, "g string, t int, a boolean")
-    got = steps_after(
-        df, ["g"], ["t"], F.col("a"), 1, 3, which=which, hot_rows=50, max_broadcast=1000 if broadcast else 0
-    )
+    got = steps_after(df, ["g"], ["t"], F.col("a"), 1, 3, which=which, hot_rows=hot_rows)
     got_rows = sorted((r.g, r.t, r.step) for r in got.collect())
     assert got_rows == _brute_steps(rows, 1, 3, which)
 

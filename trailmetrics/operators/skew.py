@@ -5,7 +5,9 @@ combines on the map side, so a hot key costs nothing there). Rows of those keys
 over ``buckets`` salt values by a hash of chosen columns, and the small side's rows of those
 keys are copied once per salt value; every other key joins on salt 0 as usual. A hot key's
 rows then meet the small side in ``buckets`` tasks instead of one. The hot-key table has at
-most (rows / hot_rows) entries, the bound behind broadcasting it.
+most (rows / hot_rows) entries, a bound that holds by construction and lets it be broadcast
+without counting it first, so the whole join stays one Spark job; when the small side turns
+out small at run time, adaptive execution turns the salted join into a broadcast join.
 """
 
 from __future__ import annotations
@@ -15,8 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmetrics.operators.lookup import bounded_broadcast
-
 # A key with more rows than this on the large side is salted.
 HOT_GROUP_ROWS = 1_000_000
 # Salt values a hot key's rows are spread over.
@@ -43,7 +43,7 @@ def salted_join(
     ``small`` should hold few rows per key, as each is copied ``buckets`` times for hot keys.
     ``how`` is 'inner' or 'left' (rows of ``big`` are kept).
     """
-    hot = bounded_broadcast(hot_keys(big, keys, hot_rows).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(big, keys, hot_rows).withColumn("_hot", F.lit(True)))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(buckets))
     tagged = (
         big.join(hot, list(keys), "left")

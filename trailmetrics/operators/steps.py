@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmetrics.operators.lookup import BROADCAST_MAX_ROWS, fits_broadcast
 from trailmetrics.operators.skew import HOT_GROUP_ROWS, salted_join
 
 ColumnLike = Column | str
@@ -40,7 +39,6 @@ def steps_after(
     keep_unanchored: bool = False,
     carry: Sequence[str] = (),
     hot_rows: int = HOT_GROUP_ROWS,
-    max_broadcast: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Rows at offsets ``lo..hi`` (0 <= lo <= hi) from the first (or ``which="last"``) anchor row.
 
@@ -51,10 +49,11 @@ def steps_after(
     tied on ``order`` the anchor comes first.
 
     The anchor of each group is an aggregate (partial on the map side). Rows join their
-    group's anchor (broadcast when the anchors fit, else a join that salts hot groups), rows
-    before the anchor are dropped, and ``row_number() <= hi + 1`` keeps the rest: Spark cuts
-    each task's share of a group to hi + 1 rows before the rows of a group meet, so even a
-    group holding a large part of the table reaches one task as a few rows.
+    group's anchor with a join that salts groups of more than ``hot_rows`` rows (and becomes a
+    broadcast join at run time when the anchors are small), rows before the anchor are
+    dropped, and ``row_number() <= hi + 1`` keeps the rest: Spark cuts each task's share of a
+    group to hi + 1 rows before the rows of a group meet, so even a group holding a large part
+    of the table reaches one task as a few rows. It all runs as one Spark job.
     """
     if not 0 <= lo <= hi:
         raise ValueError("steps_after needs 0 <= lo <= hi")
@@ -68,10 +67,7 @@ def steps_after(
         .groupBy(*keys)
         .agg(pick(F.struct(F.col("_okey").alias("key"), *[F.col(c).alias(c) for c in carry])).alias("_a"))
     )
-    if fits_broadcast(anchors, max_broadcast):
-        joined = rows.join(F.broadcast(anchors), list(keys))
-    else:
-        joined = salted_join(rows, anchors, keys, ["_okey"], hot_rows=hot_rows)
+    joined = salted_join(rows, anchors, keys, ["_okey"], hot_rows=hot_rows)
     after = joined.filter(F.col("_okey") >= F.col("_a.key"))
     w = Window.partitionBy(*keys).orderBy(F.col("_okey"), F.col("_is_anchor").desc())
     kept = after.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= hi + 1)
