@@ -3,7 +3,7 @@
 Every source is a queue of its shuffled documents. A document's virtual finish time is the
 number of words its source has sent up to its end, divided by the source's target. Merging the
 queues by finish time and stopping at the total budget gives each source its target, short or
-over by about one document. Only built-in column functions are used.
+over by at most about the longest documents. Only built-in column functions are used.
 """
 
 from __future__ import annotations
