@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from trailmetrics.functions import times
 from trailmetrics.functions import (
     chinese_day,
     clean_url,
@@ -63,3 +64,15 @@ def test_chinese_times_ignore_the_weekday(spark):
         (None, None),
         (None, None),
     ]
+
+
+def test_wallclock_times_do_not_depend_on_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # this clock time is skipped there by the change to summer time
+        row = spark.sql("select '2026-03-08 02:30:00' as a, '2026-03-08T02:30:00+08:00' as b, '20260308023000' as c")
+        parsed = row.select(*[f(c).cast("string") for f, c in ((times.parse_wallclock, "a"), (times.parse_log_time, "b"), (times.parse_compact, "c"))])
+        assert set(parsed.first()) == {"2026-03-08 02:30:00"}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -54,8 +54,9 @@ def _dashed(text: Column, tail_ok) -> Column:
     """'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-ddTHH:mm:ss' followed by a tail that ``tail_ok`` accepts."""
     ts = _positional(text, DASHED_STARTS)
     head = F.substring(text, 1, 19)
-    spaced = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-    head_ok = (spaced == head) | (F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss") == head)
+    # a cast to text never converts between time zones, which date_format does
+    spaced = ts.cast("string")
+    head_ok = (spaced == head) | (F.concat(F.substring(spaced, 1, 10), F.lit("T"), F.substring(spaced, 12, 8)) == head)
     tail = F.substring(text, 20, 1 << 30)
     return F.when(head_ok & ((tail == "") | tail_ok(tail)), ts)
 
@@ -68,7 +69,7 @@ def parse_wallclock(text: Column | str, strict: bool = False) -> Column:
     t = _col(text)
     if strict:
         ts = _positional(t, DASHED_STARTS)
-        return F.when(F.date_format(ts, "yyyy-MM-dd HH:mm:ss") == t, ts)
+        return F.when(ts.cast("string") == t, ts)
     return _dashed(t, lambda tail: tail.rlike(r"^[+-]\d{2}:?\d{2}$"))
 
 
@@ -81,7 +82,7 @@ def parse_compact(text: Column | str) -> Column:
     """Wall-clock TIMESTAMP_NTZ from 'yyyyMMddHHmmss'."""
     t = _col(text)
     ts = _positional(t, COMPACT_STARTS)
-    return F.when(F.date_format(ts, "yyyyMMddHHmmss") == t, ts)
+    return F.when(F.translate(ts.cast("string"), "-: ", "") == t, ts)
 
 
 def parse_chinese(text: Column | str) -> Column:

@@ -85,4 +85,6 @@ def pagerank(
         ranks = new.drop("_old")
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iter} passes")
     return ranks.select("node", "rank")

@@ -39,16 +39,18 @@ def _channel() -> Column:
     return decode("refertype", CHANNELS, default=None)
 
 
-def same_channel_retention(views: DataFrame, start: dt.date = SPAN_START, weeks: int = SPAN_WEEKS) -> DataFrame:
+def same_channel_retention(views: DataFrame, end: dt.date | None = None) -> DataFrame:
     """Per channel and cohort week, distinct cohort members active in that channel each later week.
 
     A visitor enters the cohort (channel, week) with any row flagged new there; every week
-    from the cohort week to the end of the span gets a row, zero when nobody returned.
+    from the cohort week to week ``end`` gets a row, zero when nobody returned. Without
+    ``end`` the span closes with the last active week; cohorts after a given one are left out.
     """
-    end = span_weeks(start, weeks)[-1]
     rows = views.filter(F.col("suv").isNotNull()).select("suv", _week().alias("week"), _channel().alias("channel"), "isnewer")
     rows = rows.filter(F.col("channel").isNotNull())
-    cohorts = rows.filter(F.col("isnewer") == 1).select("suv", "channel", F.col("week").alias("cohort_week")).distinct()
+    if end is None:
+        end = rows.agg(F.max("week")).first()[0]
+    cohorts = rows.filter((F.col("isnewer") == 1) & (F.col("week") <= F.lit(end))).select("suv", "channel", F.col("week").alias("cohort_week")).distinct()
     active = rows.select("suv", "channel", F.col("week").alias("active_week")).distinct()
     counted = (
         cohorts.join(active, ["suv", "channel"])
@@ -59,7 +61,7 @@ def same_channel_retention(views: DataFrame, start: dt.date = SPAN_START, weeks:
     grid = (
         cohorts.select("channel", "cohort_week")
         .distinct()
-        .withColumn("active_week", F.explode(F.sequence("cohort_week", F.lit(end), F.expr("interval 7 days"))))
+        .withColumn("active_week", F.explode(F.sequence("cohort_week", F.lit(end).cast("date"), F.expr("interval 7 days"))))
     )
     return grid.join(counted, ["channel", "cohort_week", "active_week"], "left").select(
         "channel", "cohort_week", "active_week", F.coalesce("users", F.lit(0)).cast("bigint").alias("users")
@@ -67,7 +69,7 @@ def same_channel_retention(views: DataFrame, start: dt.date = SPAN_START, weeks:
 
 
 def same_channel_retention_job(spark: SparkSession, root: str) -> DataFrame:
-    return same_channel_retention(page_views(spark, root))
+    return same_channel_retention(page_views(spark, root), span_weeks()[-1])
 
 
 WEEK_SQL = "cast(cast(try_strptime(addtime, '%Y-%m-%d %H:%M:%S') as date) - cast(dayofweek(try_strptime(addtime, '%Y-%m-%d %H:%M:%S')) as integer) as date)"
@@ -122,10 +124,16 @@ def weekly_cohorts(
     )
 
 
-def retention_matrix(long: DataFrame, start: dt.date = SPAN_START, weeks: int = SPAN_WEEKS) -> DataFrame:
-    """One row per channel and cohort week; columns w01.. hold users per span week, 0 if none."""
-    cols = [f"w{i + 1:02d}" for i in range(weeks)]
-    return pivot_fill(long, ["channel", "cohort_week"], "active_week", span_weeks(start, weeks), F.sum("users"), cols)
+def retention_matrix(long: DataFrame, span: list[dt.date] | None = None) -> DataFrame:
+    """One row per channel and cohort week; columns w01.. hold users per span week, 0 if none.
+
+    Without ``span`` the weeks run from the first cohort week to the last active one.
+    """
+    if span is None:
+        first, last = long.agg(F.min("cohort_week"), F.max("active_week")).first()
+        span = span_weeks(first, (last - first).days // 7 + 1) if first else []
+    cols = [f"w{i + 1:02d}" for i in range(len(span))]
+    return pivot_fill(long, ["channel", "cohort_week"], "active_week", span, F.sum("users"), cols)
 
 
 def weekly_cohort_retention(
@@ -134,6 +142,7 @@ def weekly_cohort_retention(
     section: int = COHORT_SECTION,
     dt_start: str | None = None,
     dt_end: str | None = None,
+    span: list[dt.date] | None = None,
 ) -> DataFrame:
     """Writes the long table to ``out``/long and the matrix to ``out``/matrix; returns the long rows.
 
@@ -143,17 +152,17 @@ def weekly_cohort_retention(
     write_parquet(long, f"{out}/long")
     spark = views.sparkSession
     written = spark.read.parquet(f"{out}/long")
-    write_parquet(retention_matrix(written), f"{out}/matrix")
+    write_parquet(retention_matrix(written, span), f"{out}/matrix")
     return written.select("channel", "cohort_week", "active_week", F.col("users").cast("bigint"))
 
 
 def weekly_cohort_retention_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return weekly_cohort_retention(page_views(spark, root), out or run_dir(spark, "weekly_cohort_retention"))
+    return weekly_cohort_retention(page_views(spark, root), out or run_dir(spark, "weekly_cohort_retention"), span=span_weeks())
 
 
 def retention_matrix_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     target = out or run_dir(spark, "weekly_cohort_retention")
-    weekly_cohort_retention(page_views(spark, root), target)
+    weekly_cohort_retention(page_views(spark, root), target, span=span_weeks())
     return spark.read.parquet(f"{target}/matrix")
 
 

@@ -510,7 +510,7 @@ TOP_URLS_SCHEMA = T.StructType(
 def export_top_urls(views: DataFrame, path: str, k: int = 2) -> DataFrame:
     """Writes the top k URLs of every host as one folder per host; returns the written rows."""
     top = top_urls_per_host(views, k)
-    write_parquet(top.repartition("host"), path, by=["host"])
+    write_parquet(top.repartition("host"), path, by=["host"], whole=True)
     spark = views.sparkSession
     return spark.read.schema(TOP_URLS_SCHEMA).parquet(path).select("host", "rank", "url", "hits")
 

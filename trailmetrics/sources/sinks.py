@@ -20,10 +20,12 @@ def _balanced(df: DataFrame, by: Sequence[str], rebalance: bool) -> DataFrame:
 
 
 def write_parquet(
-    df: DataFrame, path: str, by: Sequence[str] = (), mode: str = "overwrite", rebalance: bool = False
+    df: DataFrame, path: str, by: Sequence[str] = (), mode: str = "overwrite", rebalance: bool = False, whole: bool = False
 ) -> None:
-    """Parquet, partitioned by ``by``; ``overwrite`` replaces only the partitions written."""
-    writer = _balanced(df, by, rebalance).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    """Parquet, partitioned by ``by``; ``overwrite`` replaces only the partitions written, or
+    with ``whole`` the table, so partitions without new rows go too."""
+    kind = "static" if whole else "dynamic"
+    writer = _balanced(df, by, rebalance).write.mode(mode).option("partitionOverwriteMode", kind)
     if by:
         writer = writer.partitionBy(*by)
     writer.parquet(path)
