@@ -22,8 +22,12 @@ TICKS, LAST_TICK = 8192, 1 << 17
 
 
 def word_count(text):
-    """Number of words between ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    """Number of words between ASCII white space; 0 for null.
+
+    Each word becomes one character, so a long text is never held as an array of its words.
+    """
+    marks = F.translate(F.regexp_replace(text, r"[^\x20\x09-\x0D]+", "w"), " \t\n\v\f\r", "")
+    return F.coalesce(F.length(marks), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, max_passes: int = 3) -> DataFrame:
@@ -66,7 +70,7 @@ def mix_sources(docs: DataFrame, size, weights=WEIGHTS, max_passes: int = 3, see
     keyed = keyed.withColumn("slice", F.pmod("order", F.lit(SLICES))).withColumn(
         "queue", F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))
     )
-    cells = stored(keyed.groupBy("queue", "source", "slice").agg(F.sum("size").alias("cell")), "mix-cells")
+    cells = keyed.groupBy("queue", "source", "slice").agg(F.sum("size").alias("cell"))
     targets = source_targets(cells.groupBy("source").agg(F.sum("cell").alias("source_size")), weights, max_passes)
     earlier = Window.partitionBy("queue").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     plan = stored(
