@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from trailmetrics.plans import gifts, retention, traffic
+from trailmetrics.plans import geo, gifts, retention, traffic
+from trailmetrics.sources.sinks import CSV_FORMAT, write_csv
 from trailmetrics.sources.tables import page_views, read_table
 
 
@@ -28,3 +29,20 @@ def test_day_without_actions_left_reports_nothing(spark, sf, tmp_out):
     paths = (f"{tmp_out}/attributed", f"{tmp_out}/report")
     assert gifts.daily_gift_attribution(actions, views, "20251201", *paths).count() > 0
     assert gifts.daily_gift_attribution(actions.limit(0), views, "20251201", *paths).count() == 0
+
+
+def test_second_publish_returns_each_region_once(spark, sf, tmp_out):
+    views, ranges = page_views(spark, sf), read_table(spark, sf, "ip_ranges")
+    first = geo.publish_hits_by_region(views, ranges, "region_hits_twice", f"{tmp_out}/hits").collect()
+    again = geo.publish_hits_by_region(views, ranges, "region_hits_twice").collect()
+    assert sorted(map(str, again)) == sorted(map(str, first))
+    assert spark.table("region_hits_twice").count() == 2 * len(first)
+
+
+def test_csv_keeps_texts_as_they_are(spark, tmp_out):
+    # made-up texts that CSV readers often change
+    texts = [" outer ", 'a "quoted" word', "back\\slash\\", "two\nlines", "a,b", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    write_csv(rows, tmp_out)
+    stored = spark.read.schema(rows.schema).options(**CSV_FORMAT).csv(tmp_out)
+    assert [r["text"] for r in stored.orderBy("n").collect()] == texts

@@ -12,6 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Header CSV that keeps every text as it is: outer blanks, quotes, backslashes and line breaks.
+#: An empty text reads back as NULL.
+CSV_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def _balanced(df: DataFrame, by: Sequence[str], rebalance: bool) -> DataFrame:
     """With ``rebalance``, a REBALANCE by the partition columns: rows of one partition value
     meet in few tasks (few files per folder), while adaptive execution splits a value too
@@ -41,7 +52,7 @@ def write_csv(
 ) -> None:
     """Header CSV, partitioned by ``by``; ``single_file`` is for small reports only."""
     df = df.coalesce(1) if single_file else _balanced(df, by, rebalance)
-    writer = df.write.mode(mode).option("header", True).option("partitionOverwriteMode", "dynamic")
+    writer = df.write.mode(mode).options(**CSV_FORMAT).option("partitionOverwriteMode", "dynamic")
     if by:
         writer = writer.partitionBy(*by)
     writer.csv(path)
