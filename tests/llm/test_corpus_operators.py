@@ -123,6 +123,21 @@ def test_class_model_beats_single_word_counts_on_held_out_text(spark):
     assert brown.score_texts(rows.limit(3), brown.fit_classes(rows.limit(0))).count() == 3
 
 
+def test_rare_words_join_the_class_of_their_neighbours(spark):
+    # made-up language in which two groups of words take turns; each rare word stands once, and all end alike
+    rng = np.random.default_rng(4)
+    texts = [[f"{'ab'[k % 2]}{rng.integers(5)}" for k in range(40)] for _ in range(60)]
+    for n, text in enumerate(texts):
+        text[20], text[31] = f"rare-a{n}-end", f"rare-b{n}-end"
+    rows = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    model = brown.fit_classes(rows, singles=10, shared=40)
+    classes = {bytes(r["word"]).decode(): r["class"] for r in model.words.collect()}
+    first, second = ({c for w, c in classes.items() if w.startswith(f"rare-{g}")} for g in "ab")
+    assert len(classes) == 130 and not first & second
+    scores, whole = (sorted(r["score"] for r in brown.score_texts(rows, m).collect()) for m in (model, brown.fit_classes(rows, singles=10)))
+    assert scores == pytest.approx(whole)
+
+
 def test_quality_on_held_out_rows():
     # made-up texts, bad ones full of signs
     good = [" ".join(f"word{(n * k) % 17}" for k in range(30)) + "." for n in range(60)]
