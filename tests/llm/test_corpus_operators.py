@@ -138,13 +138,24 @@ def test_rare_words_join_the_class_of_their_neighbours(spark):
     assert scores == pytest.approx(whole)
 
 
-def test_quality_on_held_out_rows():
+def test_quality_on_held_out_rows(spark):
     # made-up texts, bad ones full of signs
     good = [" ".join(f"word{(n * k) % 17}" for k in range(30)) + "." for n in range(60)]
     bad = [t.replace(" ", "$$$ ") for t in good]
-    model = quality.train(good[:40] + bad[:40], [1] * 40 + [0] * 40)
-    assert model.score(good[40:]).min() > 0.5 > model.score(bad[40:]).max()
-    assert 0 <= model.score([None])[0] <= 1 and 0 <= quality.train([], []).score([""])[0] <= 1
+    docs = spark.createDataFrame([*enumerate(good + bad), (None, None)], "doc_id long, text string")
+    labels = docs.where("doc_id % 60 < 40").selectExpr("doc_id", "int(doc_id < 60) as quality")
+    scores = {r["doc_id"]: r["score"] for r in quality.score_quality(docs, quality.fit_quality(docs, labels), "score").collect()}
+    assert min(scores[n] for n in range(40, 60)) > 0.5 > max(scores[n] for n in range(100, 120))
+    assert len(scores) == 121 and 0 <= scores[None] <= 1
+    untaught = quality.fit_quality(docs.limit(0), labels.limit(0))
+    assert 0 <= quality.score_quality(docs.limit(1), untaught).first()["quality_score"] <= 1
+
+
+def test_every_word_of_all_documents_adds_to_a_text(spark):
+    docs = spark.createDataFrame([(n, f"once{n} then{n % 3} last{n}") for n in range(30)] + [(30, "")], "doc_id long, text string")
+    joined, held = ({r["doc_id"]: r["pooled"] for r in quality.pool_texts(docs, quality.fit_vectors(docs, n)).collect()} for n in (2, 1000))
+    assert all(np.linalg.norm(held[n]) > 0.3 for n in range(30)) and not any(held[30])
+    assert all(joined[n] == pytest.approx(held[n], abs=2e-3) for n in range(31))
 
 
 def test_license_phrases_and_changed_notice(spark):

@@ -1,24 +1,29 @@
 """Quality classifier: random-indexing word vectors, pooled per document, and a small network.
 
-A word's vector is the sum of the fixed random vectors of its neighbours in the labelled
-sample. Documents are described by the mean of their words' vectors. A two-layer network turns
-that into a probability, whose temperature is fitted on labelled rows it was not trained on.
+A word's vector is the sum of the fixed random vectors of its neighbours in all documents.
+Documents are described by the mean of their words' vectors. A two-layer network turns that into a
+probability, whose temperature is fitted on labelled rows it was not trained on.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmetrics.llm.common import stored
 from trailmetrics.sources.tables import read_table
 
+#: Frequent words whose vectors every task holds; all others are looked up by a join.
+SHARED = 1 << 17
+#: Numbers in a word vector, and how many of them a fixed random vector sets.
+WIDTH, SET = 128, 8
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
 
 
@@ -32,67 +37,159 @@ def tokens(text: str | None) -> list[str]:
     return out
 
 
-def index_vector(token: str, width: int) -> np.ndarray:
-    """The fixed sparse random vector of a token."""
-    rng = np.random.default_rng(zlib.crc32(token.encode()))
-    out = np.zeros(width)
-    out[rng.choice(width, 8, replace=False)] = rng.choice([-1.0, 1.0], 8)
-    return out
+def token_ids(text: str | None) -> np.ndarray:
+    """64-bit hashes of a text's tokens, which stand for the words from here on."""
+    return np.array([xxhash.xxh64_intdigest(t) for t in tokens(text)], dtype=np.uint64).view(np.int64)
+
+
+def index_places(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fixed sparse random vector of each word: the places it sets, and their signs."""
+    bits, part = ids.view(np.uint64)[:, None], np.arange(SET, dtype=np.uint64)
+    step = np.uint64(WIDTH // SET)
+    places = part * step + (bits >> part * np.uint64(7)) % step
+    return places.astype(np.int64), (bits >> part + np.uint64(56) & np.uint64(1)).astype(np.int32) * 2 - 1
+
+
+def word_vectors(ids: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """Sums of neighbours' vectors, brought to length one, plus each word's own random vector."""
+    vectors = context / np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1e-9)
+    places, signs = index_places(ids)
+    vectors[np.arange(len(ids))[:, None], places] += signs / np.sqrt(SET)
+    return vectors
+
+
+@dataclass
+class WordVectors:
+    #: hashes of the shared words in order, their vectors, and (word, vector) of all others
+    ids: np.ndarray
+    vectors: np.ndarray
+    others: DataFrame
+
+
+def positions(ids: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Place of each id in the sorted ``known``, or -1."""
+    if not len(known):
+        return np.full(len(ids), -1)
+    at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+    return np.where(known[at] == ids, at, -1)
+
+
+def fit_vectors(docs: DataFrame, shared: int = SHARED) -> WordVectors:
+    """Vectors of all words in ``docs`` (text); every task holds those of the ``shared`` most frequent."""
+
+    def count_words(batches):
+        for batch in batches:
+            counts = Counter()
+            for text in batch["text"]:
+                counts.update(token_ids(text).tolist())
+            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())}, dtype="int64")
+
+    texts = docs.select("text")
+    counts = texts.mapInPandas(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = np.sort(np.array([r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(shared).collect()], dtype=np.int64))
+    held = docs.sparkSession.sparkContext.broadcast(top)
+
+    def sum_neighbours(batches):
+        known = held.value
+        sums, seen = np.zeros(len(known) * WIDTH, dtype=np.int32), np.zeros(len(known), dtype=bool)
+        for batch in batches:
+            rare = [np.zeros((0, 3), dtype=np.int64)]
+            for text in batch["text"]:
+                ids = token_ids(text)
+                at = positions(ids, known)
+                places, signs = index_places(ids)
+                seen[at[at >= 0]] = True
+                for here, near in ((at[:-1], slice(1, None)), (at[1:], slice(None, -1))):
+                    mine = here >= 0
+                    np.add.at(sums, (here[mine, None] * WIDTH + places[near][mine]).ravel(), signs[near][mine].ravel())
+                around = np.concatenate([[0], ids, [0]])
+                rare.append(np.stack([ids, around[:-2], around[2:]], axis=1)[at < 0])
+            yield pd.DataFrame(np.concatenate(rare), columns=["word", "before", "after"]).assign(sums=None)
+        found = np.flatnonzero(seen)
+        for part in np.array_split(found, len(found) // 8192 + 1):
+            rows = [sums[n * WIDTH : (n + 1) * WIDTH].tobytes() for n in part.tolist()]
+            yield pd.DataFrame({"word": known[part], "before": 0, "after": 0, "sums": rows})
+
+    def add_up(batches):
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for word, sums in zip(batch["word"].tolist(), batch["sums"]):
+                total[word] = total.get(word, 0) + np.frombuffer(sums, dtype=np.int32).astype(np.int64)
+        ids = np.array(list(total), dtype=np.int64)
+        vectors = word_vectors(ids, np.array(list(total.values()), dtype=float).reshape(-1, WIDTH)).astype(np.float32)
+        yield pd.DataFrame({"word": ids, "vector": [v.tobytes() for v in vectors]})
+
+    @F.pandas_udf("binary")
+    def from_neighbours(words: pd.Series, near: pd.Series) -> pd.Series:
+        ids = np.concatenate([np.zeros(0, dtype=np.int64), *near])
+        row = np.repeat(np.arange(len(words)), near.str.len().astype(int))[ids != 0]
+        places, signs = index_places(ids[ids != 0])
+        context = np.bincount((row[:, None] * WIDTH + places).ravel(), signs.ravel(), len(words) * WIDTH).reshape(-1, WIDTH)
+        return pd.Series([v.tobytes() for v in word_vectors(words.to_numpy(dtype=np.int64), context).astype(np.float16)], dtype=object)
 
+    sums = stored(texts.mapInPandas(sum_neighbours, "word long, before long, after long, sums binary"), "neighbours")
+    frequent = sums.where("sums is not null").select("word", "sums").repartition("word").mapInPandas(add_up, "word long, vector binary").toPandas()
+    frequent = frequent.sort_values("word")
+    vectors = np.frombuffer(b"".join(frequent["vector"]), dtype=np.float32).reshape(-1, WIDTH)
+    near = sums.where("sums is null").groupBy("word").agg(F.concat(F.collect_list("before"), F.collect_list("after")).alias("near"))
+    return WordVectors(top, vectors, stored(near.select("word", from_neighbours("word", "near").alias("vector")), "word-vectors"))
 
-def word_vectors(texts: list[list[str]], words: int, width: int) -> dict[str, np.ndarray]:
-    """Unit vectors of the most frequent ``words``: their own index vector and their neighbours'."""
-    counts = Counter(t for text in texts for t in text)
-    vocabulary = {w: n for n, (w, _) in enumerate(sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:words])}
-    if not vocabulary:
-        return {}
-    index = np.array([index_vector(w, width) for w in vocabulary])
-    context = np.zeros_like(index)
-    for text in texts:
-        ids = np.array([vocabulary.get(t, -1) for t in text], dtype=np.int64)
-        both = (ids[:-1] >= 0) & (ids[1:] >= 0)
-        left, right = ids[:-1][both], ids[1:][both]
-        np.add.at(context, left, index[right])
-        np.add.at(context, right, index[left])
-    context /= np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1e-9)
-    vectors = context + index / np.sqrt(8)
-    return dict(zip(vocabulary, vectors))
+
+def pool_texts(docs: DataFrame, words: WordVectors) -> DataFrame:
+    """``docs`` with ``pooled``, the mean word vector of the whole text, in place of text.
+
+    It is zero for texts without known words, null ones included.
+    """
+    held = docs.sparkSession.sparkContext.broadcast((words.ids, words.vectors))
+
+    @F.pandas_udf("n long, total binary, others array<long>, times array<long>")
+    def add_shared(texts: pd.Series) -> pd.DataFrame:
+        known, vectors = held.value
+        out = []
+        for text in texts:
+            ids = token_ids(text)
+            at = positions(ids, known)
+            others, times = np.unique(ids[at < 0], return_counts=True)
+            out.append((len(ids), vectors[at[at >= 0]].sum(axis=0, dtype=np.float64).astype(np.float32).tobytes(), others, times))
+        return pd.DataFrame(out, columns=["n", "total", "others", "times"])
+
+    @F.pandas_udf("array<float>")
+    def add_others(n: pd.Series, total: pd.Series, times: pd.Series, vectors: pd.Series) -> pd.Series:
+        out = []
+        for size, start, often, found in zip(n, total, times, vectors):
+            pooled = np.frombuffer(start, dtype=np.float32)
+            if found is not None:
+                pooled = pooled + often @ np.frombuffer(b"".join(found), dtype=np.float16).reshape(-1, WIDTH).astype(np.float32)
+            out.append((pooled / max(size, 1)).astype(np.float32))
+        return pd.Series(out, dtype=object)
+
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    read = stored(docs.select(*kept, add_shared("text").alias("read"), F.monotonically_increasing_id().alias("text_id")), "pooled-texts")
+    others = read.select("text_id", F.explode(F.arrays_zip("read.others", "read.times")).alias("o")).select("text_id", F.col("o.others").alias("word"), "o.times")
+    found = others.join(words.others, "word").groupBy("text_id").agg(F.collect_list(F.struct("times", "vector")).alias("found"))
+    return read.join(found, "text_id", "left").select(*kept, add_others("read.n", "read.total", "found.times", "found.vector").alias("pooled"))
 
 
 @dataclass
 class QualityModel:
-    vectors: dict[str, np.ndarray]
-    width: int
     layers: tuple
-    scale: tuple
+    scale: tuple = (0.0, 1.0)
     temperature: float = 1.0
-
-    def pool(self, text: str | None) -> np.ndarray:
-        """Mean word vector of a whole text; zeros without known words."""
-        found = tokens(text)
-        total = np.zeros(self.width)
-        for token, n in Counter(found).items():
-            if token in self.vectors:
-                total += n * self.vectors[token]
-        return total / max(len(found), 1)
+    words: WordVectors | None = None
 
     def logits(self, pooled: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.layers
         return np.tanh((pooled - self.scale[0]) / self.scale[1] @ w1 + b1) @ w2 + b2
 
-    def score(self, texts) -> np.ndarray:
-        pooled = np.array([self.pool(t) for t in texts]).reshape(-1, self.width)
-        return 1 / (1 + np.exp(-np.clip(self.logits(pooled) / self.temperature, -50, 50)))
 
-
-def train(texts: list[str | None], labels: list[int], words: int = 4000, width: int = 128, hidden: int = 16, steps: int = 400) -> QualityModel:
-    """A model fitted by full-batch Adam; every fifth text only sets the temperature."""
+def train(x: np.ndarray, labels: list[int], hidden: int = 16, steps: int = 400) -> QualityModel:
+    """A model of pooled texts fitted by full-batch Adam; every fifth text only sets the temperature."""
     rng = np.random.default_rng(11)
-    layers = [rng.normal(0, width**-0.5, (width, hidden)), np.zeros(hidden), rng.normal(0, hidden**-0.5, hidden), np.zeros(1)]
-    model = QualityModel(word_vectors([tokens(t) for t in texts], words, width), width, tuple(layers), (0.0, 1.0))
-    if not texts:
+    layers = [rng.normal(0, WIDTH**-0.5, (WIDTH, hidden)), np.zeros(hidden), rng.normal(0, hidden**-0.5, hidden), np.zeros(1)]
+    model = QualityModel(tuple(layers))
+    if not len(x):
         return model
-    x, y = np.array([model.pool(t) for t in texts]), np.array(labels, dtype=float)
+    y = np.array(labels, dtype=float)
     model.scale = (x.mean(axis=0), x.std(axis=0) + 1e-3)
     aside = np.arange(len(y)) % 5 == 4
     z, t = (x[~aside] - model.scale[0]) / model.scale[1], y[~aside]
@@ -123,14 +220,29 @@ def is_held_out(doc_id):
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> QualityModel:
     """A model learnt from at most ``sample`` labelled documents outside the held-out fifth.
 
-    The sample is chosen by hash of doc_id. Null ids and labels are passed over, and an id with
+    Word vectors come from all of ``docs``; only the network is fitted on the sample. The sample is chosen by hash of doc_id. Null ids and labels are passed over, and an id with
     several labels counts by its highest.
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = known.where(~is_held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-    rows = texts.orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "quality").collect()
-    return train([r["text"] for r in rows], [r["quality"] for r in rows])
+    words = fit_vectors(docs)
+    rows = pool_texts(texts, words).orderBy(F.xxhash64("doc_id"), "doc_id").select("pooled", "quality").collect()
+    model = train(np.array([r["pooled"] for r in rows], dtype=float), [r["quality"] for r in rows])
+    model.words = words
+    return model
+
+
+def probability(pooled, model: QualityModel):
+    """Column of the probability of good quality from a column of pooled texts."""
+    network = QualityModel(model.layers, model.scale, model.temperature)
+
+    @F.pandas_udf("double")
+    def score(rows: pd.Series) -> pd.Series:
+        x = np.array(rows.tolist(), dtype=float).reshape(-1, WIDTH)
+        return pd.Series(1 / (1 + np.exp(-np.clip(network.logits(x) / network.temperature, -50, 50))), dtype="float64")
+
+    return score(pooled)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, into: str = "quality_score") -> DataFrame:
@@ -138,17 +250,14 @@ def score_quality(docs: DataFrame, model: QualityModel, into: str = "quality_sco
 
     Whole texts are read; null and empty texts get the score of a text without known words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.score(texts), dtype="float64")
-
-    return docs.withColumn(into, score("text"))
+    pooled = pool_texts(docs.select(F.struct("*").alias("row"), "text"), model.words)
+    kept = [F.col(f"row.`{c}`") for c in docs.columns if c != into]
+    return pooled.select(*kept, probability(F.col("pooled"), model).alias(into))
 
 
 def score_documents(spark: SparkSession, root: str, least: float = 0.3) -> DataFrame:
     """Quality score of every document, and whether it reaches ``least``."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    scored = score_quality(docs, fit_quality(docs, read_table(spark, root, "labels")), "score")
+    model = fit_quality(docs, read_table(spark, root, "labels"))
+    scored = pool_texts(docs, model.words).select("doc_id", probability(F.col("pooled"), model).alias("score"))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
