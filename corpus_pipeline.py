@@ -21,11 +21,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group."""
-    found = simhash.near_duplicates(docs)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    same = docs["doc_id"].eqNullSafe(kept["doc_id"])
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group: the first stored row with its smallest doc_id.
+
+    Rows are told apart by an id of their own, so null and repeated doc_ids lose no text.
+    """
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id")), "numbered")
+    key = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "row_id")
+    found = simhash.near_duplicates(rows.select(key.alias("doc_id"), "row.text"))
+    kept = found.select("component_id.row_id").distinct()
+    return rows.join(kept, "row_id", "left_semi").select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

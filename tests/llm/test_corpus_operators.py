@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from trailmetrics.llm import brown, chat, decontaminate, licenses, linededup, mixing, quality, sharding, simhash, topk
 
 SCHEMA = "doc_id long, text string, source string, size string"
@@ -87,6 +88,13 @@ def test_near_duplicates_on_odd_rows(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_go_but_texts_with_null_or_repeated_ids_stay(spark):
+    texts = {k: " ".join(f"{k}{n}" for n in range(40)) for k in "abcd"}
+    rows = [(None, texts["a"]), (None, texts["b"]), (7, texts["c"]), (7, texts["d"]), (9, texts["d"]), (None, texts["c"]), (7, texts["c"])]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(str, (tuple(r) for r in kept.collect()))) == sorted(map(str, rows[:4]))
+
+
 def test_top_k_is_exact_with_ties_and_repeats(spark):
     rng = np.random.default_rng(8)
     vectors = rng.integers(-5, 6, (80, 4))
