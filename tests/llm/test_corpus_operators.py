@@ -174,6 +174,16 @@ def test_license_phrases_and_changed_notice(spark):
     assert spans == [(1, []), (1, [(0, "mit", True), (4, "mit", True)]), (2, [(0, "mit", False)]), (3, []), (4, [])]
 
 
+def test_license_notices_are_told_apart_by_the_words_that_name_them(spark):
+    start = "free software: you can redistribute it and/or modify it under the terms of the GNU"
+    kinds = {"gpl": "program {} General", "lgpl": "library {} Lesser General", "agpl": "program {} Affero General"}
+    rows = [(k, f"A tool. This {t.format('is ' + start)} Public License as published") for k, t in kinds.items()]
+    rows.append(("lgpl", f"This library is {start} Library General Public License"))
+    rows.append(("gpl", f"This library is {start} General Public License"))
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "kind string, text string")).collect()
+    assert len(got) == 5 and all([s["label"] for s in r["spans"]] == [r["row"]["kind"]] for r in got)
+
+
 def test_leaks_join_windows_into_longest_matches():
     item = " ".join(f"t{n}" for n in range(14))
     windows = decontaminate.Windows([(1, item), (2, "tiny one"), (3, None)])
