@@ -81,6 +81,19 @@ def test_near_links_connect_what_brute_force_connects(spark):
     assert [roots.get(int(v), int(v)) for v in values] == expected.tolist()
 
 
+def test_many_near_copies_are_spread_over_ranges_of_bounded_size(spark):
+    rng = np.random.default_rng(6)
+    prints = {0x0123456789ABCDEF ^ sum(1 << int(k) for k in rng.choice(58, rng.integers(0, 5), replace=False)) for _ in range(400)}
+    values = np.array(sorted(prints))
+    frame = spark.createDataFrame([(int(v),) for v in values], "fp long")
+    sizes = simhash.deal_ranges(frame, 3, 100_000).groupBy("low_bits", "range").agg(F.sum("variants").alias("n"))
+    assert sizes.agg(F.max("n")).first()[0] <= 100_000
+    a, b = np.nonzero(np.bitwise_count((values[:, None] ^ values).view(np.uint64)) <= 3)
+    expected = values[simhash.forest(a, b, len(values))]
+    roots = {r["node"]: r["root"] for r in simhash.components(simhash.near_links(frame, 3, 100_000)).collect()}
+    assert [roots.get(int(v), int(v)) for v in values] == expected.tolist()
+
+
 def test_near_duplicates_on_odd_rows(docs, empty):
     rows = simhash.near_duplicates(docs).collect()
     assert len(rows) == docs.count()

@@ -5,12 +5,15 @@ therefore emits its variants within half of R, and fingerprints that share a var
 linked. For an odd R the halves differ: fingerprints an odd distance apart differ in the parity
 of their bits, so those of odd parity take the longer half and the others the shorter one.
 Variants are dealt to tasks by their leading bits; a fingerprint travels once to each range its
-variants fall in, and the task there expands them.
+variants fall in, and the task there expands them. Ranges with too many variants for one task are
+dealt again by more bits.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -21,6 +24,9 @@ from pyspark.sql import functions as F
 from trailmetrics.llm.common import blank_words, join_hot, stored
 from trailmetrics.sources.tables import read_table
 
+#: Most variants that one task expands at a time. At least 2081, as so many values lie within 2 bits of one.
+FULL = 1 << 22
+
 
 def fingerprint(text: str | None, shingle: int) -> int:
     """Signed 64-bit SimHash of a text's word shingles; 0 without words."""
@@ -69,34 +75,67 @@ def forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = new
 
 
-def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
+@lru_cache(maxsize=4)
+def flips(bits: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """The masks of ``bits`` bits within ``radius``, and how many bits each sets."""
+    values = np.array(masks(bits, radius), dtype=np.uint64)
+    return values, np.bitwise_count(values).astype(np.int8)
+
+
+def deal_ranges(prints: DataFrame, max_bits: int, full: int = FULL) -> DataFrame:
+    """(fp, low_bits, range, variants): the ranges in which each fingerprint has variants, and how many.
+
+    A range is given by all but the ``low_bits`` last bits, and holds at most ``full`` variants.
+    """
+    short, long = max_bits // 2, (max_bits + 1) // 2
+    low = 64 - min(24, max(6, (prints.count() // 256).bit_length()))
+    radius = F.when(F.bit_count("fp") % 2 == 1, long).otherwise(short)
+
+    def finer(rows: DataFrame, left, before, bits: int, low: int) -> DataFrame:
+        """``rows`` once per value of the next ``bits`` bits that is at most ``left`` bits away."""
+        near = F.filter(F.lit(masks(bits, long)), lambda m: F.bit_count(m.cast("long")) <= left)
+        rows = rows.select("fp", left.alias("reach"), before.alias("before"), F.explode(near).alias("mask"))
+        next_bits = F.shiftrightunsigned("fp", low).bitwiseAND(F.lit((1 << bits) - 1).cast("long")).bitwiseXOR(F.col("mask").cast("long"))
+        left = F.col("reach") - F.bit_count(F.col("mask").cast("long"))
+        sizes = F.array(*[F.lit(sum(comb(low, k) for k in range(r + 1))).cast("long") for r in range(long + 1)])
+        return rows.select(
+            "fp", F.lit(low).alias("low_bits"), F.shiftleft("before", bits).bitwiseOR(next_bits).alias("range"), left.alias("left"), sizes[left].alias("variants")
+        )
+
+    dealt, done = finer(prints, radius, F.lit(0).cast("long"), 64 - low, low), []
+    while low:
+        over = stored(dealt.groupBy("range").agg(F.sum("variants").alias("n")).where(F.col("n") > full).select("range"), "full-ranges")
+        if over.isEmpty():
+            break
+        done.append(dealt.join(F.broadcast(over), "range", "left_anti"))
+        bits = min(6, low)
+        low -= bits
+        dealt = stored(finer(dealt.join(F.broadcast(over), "range", "left_semi"), F.col("left"), F.col("range"), bits, low), "finer-ranges")
+    for part in done:
+        dealt = dealt.unionByName(part)
+    return dealt.select("fp", "low_bits", "range", "variants")
+
+
+def near_links(prints: DataFrame, max_bits: int, full: int = FULL) -> DataFrame:
     """Links (a, b) that connect distinct fingerprints ``fp`` at most ``max_bits`` bits apart.
 
     Each range of variants returns a spanning forest, so a large group of near copies yields a
     number of links in line with its size, and the connected groups are those of all pairs.
     """
     short, long = max_bits // 2, (max_bits + 1) // 2
-    lead = min(24, max(6, (prints.count() // 256).bit_length()))
-    low_bits = 64 - lead
-
-    def ranges(radius):
-        return F.transform(F.lit(masks(lead, radius)), lambda m: F.shiftrightunsigned("fp", low_bits).bitwiseXOR(m.cast("long")))
-
-    odd = F.bit_count("fp") % 2 == 1
-    dealt = prints.select("fp", F.explode(F.when(odd, ranges(long)).otherwise(ranges(short))).alias("range"))
-    flips = np.array(masks(low_bits, long), dtype=np.uint64)
-    flipped = np.bitwise_count(flips).astype(np.int8)
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         fp = np.sort(group["fp"].to_numpy()).view(np.uint64)
-        used = np.bitwise_count((fp >> np.uint64(low_bits)) ^ np.uint64(group["range"].iloc[0]))
+        low_bits = int(group["low_bits"].iloc[0])
+        masked, flipped = flips(low_bits, long)
+        used = np.bitwise_count((fp >> np.uint64(low_bits)) ^ group["range"].to_numpy().view(np.uint64)[0])
         left = np.where(np.bitwise_count(fp) % 2 == 1, long, short) - used.astype(np.int64)
         tail = fp & np.uint64((1 << low_bits) - 1)
         variants, owners, steps = [], [], []
         for radius in range(long + 1):
             mine = np.flatnonzero(left == radius)
             near = flipped <= radius
-            variants.append((tail[mine, None] ^ flips[near]).ravel())
+            variants.append((tail[mine, None] ^ masked[near]).ravel())
             owners.append(np.repeat(mine, near.sum()))
             steps.append((used[mine, None] + flipped[near]).ravel())
         variant, owner, step = map(np.concatenate, (variants, owners, steps))
@@ -115,7 +154,8 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
         signed = fp.view(np.int64)
         return pd.DataFrame({"a": signed[linked], "b": signed[root[linked]]})
 
-    return dealt.groupBy("range").applyInPandas(link, "a long, b long").distinct()
+    dealt = deal_ranges(prints, max_bits, full).drop("variants")
+    return dealt.groupBy("low_bits", "range").applyInPandas(link, "a long, b long").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
