@@ -30,7 +30,7 @@ def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
 def test_good_and_quarantined_rows_add_up(spark, data_root, tmp_out):
     odd = f"{data_root}/odd"
     good = ingest.ingest_page_views_job(spark, odd, tmp_out).count()
-    bad = spark.read.parquet(f"{tmp_out}/quarantine")
+    bad = ingest.read_loaded_views(spark, tmp_out, quarantined=True)
     total = duck(odd).execute("select count(*) from page_views").fetchone()[0]
     assert good + bad.count() == total
     assert bad.filter("reason is null").count() == 0

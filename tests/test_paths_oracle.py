@@ -23,6 +23,7 @@ CASES = [
     (paths.ad_clicker_paths_job, paths.AD_CLICKER_PATHS_SQL),
     (paths.daily_path_groups_job, paths.DAILY_PATH_GROUPS_SQL),
     (paths.monthly_path_report_job, paths.MONTHLY_PATH_REPORT_SQL),
+    (paths.path_report_export_job, paths.PATH_REPORT_EXPORT_SQL),
     (paths.label_module_paths_job, paths.LABEL_MODULE_PATHS_SQL),
     (paths.entry_step_funnel_job, paths.ENTRY_STEP_FUNNEL_SQL),
 ]

@@ -2,9 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from trailmetrics.plans import geo, gifts, retention, traffic
-from trailmetrics.sources.sinks import CSV_FORMAT, write_csv
-from trailmetrics.sources.tables import page_views, read_table
+from trailmetrics.plans import geo, gifts, ingest, paths, retention, traffic
+from trailmetrics.sources.sinks import write_csv
+from trailmetrics.sources.tables import page_views, read_csv, read_table
 
 
 def test_same_channel_retention_reaches_the_last_week(spark):
@@ -28,7 +28,42 @@ def test_day_without_actions_left_reports_nothing(spark, sf, tmp_out):
     actions, views = read_table(spark, sf, "gift_actions"), page_views(spark, sf)
     paths = (f"{tmp_out}/attributed", f"{tmp_out}/report")
     assert gifts.daily_gift_attribution(actions, views, "20251201", *paths).count() > 0
+    assert gifts.read_report_day(spark, paths[1], "20251201").count() > 0
     assert gifts.daily_gift_attribution(actions.limit(0), views, "20251201", *paths).count() == 0
+    assert gifts.read_report_day(spark, paths[1], "20251201").count() == 0
+
+
+def test_dates_that_lost_their_rows_leave_the_behavior_log(spark, tmp_out):
+    log = spark.createDataFrame([("u", 20251201), ("v", 20251202), ("w", None)], "user_id string, date int")
+
+    def stored():
+        return sorted(r["user_id"] for r in spark.read.option("header", True).csv(tmp_out).collect())
+
+    gifts.store_behavior_log(log, tmp_out)
+    gifts.store_behavior_log(log.filter("user_id = 'x'"), tmp_out, 20251202)
+    assert stored() == ["u", "w"]
+    gifts.store_behavior_log(log.filter("user_id = 'v'"), tmp_out)
+    assert stored() == ["v"]
+
+
+def test_quarantine_of_other_hours_stays(spark, sf, tmp_out):
+    views = page_views(spark, sf).limit(4).withColumn("suv", F.lit(None).cast("string"))
+    for hour in ("2025120100", "2025120101", "2025120101"):
+        assert ingest.ingest_page_views(views.withColumn("dt", F.lit(hour)), tmp_out).count() == 0
+    assert ingest.read_loaded_views(spark, tmp_out, quarantined=True).count() == 8
+
+
+def test_path_report_has_a_column_for_each_month_and_one_file(spark, tmp_out):
+    # made-up names with signs that CSV readers often change
+    names = spark.createDataFrame([("a", ' "x", \\'), ("b", "line\nbreak")], "code string, name string")
+    rows = [("u", "20260301", 1, "direct", ["a", "b"]), ("v", "20260401", 1, "direct", ["a", "b"]), ("w", "20260401", 0, None, [])]
+    clicks = spark.createDataFrame(rows, "uv string, ddate string, isnew int, channel string, path array<string>")
+    report = paths.monthly_path_report(clicks, names)
+    assert report.columns[3:] == ["m_202603", "m_202604", "total", "rank"]
+    for expected in (report, report.filter("rank = 1")):
+        back = paths.export_path_report(expected, tmp_out)
+        assert sorted(map(str, back.collect())) == sorted(map(str, expected.collect()))
+        assert back.inputFiles() and len(back.inputFiles()) == 1
 
 
 def test_second_publish_returns_each_region_once(spark, sf, tmp_out):
@@ -41,8 +76,8 @@ def test_second_publish_returns_each_region_once(spark, sf, tmp_out):
 
 def test_csv_keeps_texts_as_they_are(spark, tmp_out):
     # made-up texts that CSV readers often change
-    texts = [" outer ", 'a "quoted" word', "back\\slash\\", "two\nlines", "a,b", None]
+    texts = [" outer ", 'a "quoted" word', "back\\slash\\", "two\nlines", "cr\r\n", "a,b", None, "", '""', " "]
     rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
     write_csv(rows, tmp_out)
-    stored = spark.read.schema(rows.schema).options(**CSV_FORMAT).csv(tmp_out)
+    stored = read_csv(spark, tmp_out, rows.schema)
     assert [r["text"] for r in stored.orderBy("n").collect()] == texts

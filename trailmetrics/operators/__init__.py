@@ -1,5 +1,6 @@
-"""Reusable DataFrame operators: steps, lookups, ranking, range joins, pivots, PageRank."""
+"""Reusable DataFrame operators: steps, lookups, as-of joins, ranking, range joins, pivots, PageRank."""
 
+from trailmetrics.operators.asof import latest_before
 from trailmetrics.operators.intervals import overlapping_pairs
 from trailmetrics.operators.lookup import bounded_broadcast, clean_dictionary, fits_broadcast, label
 from trailmetrics.operators.pagerank import pagerank
@@ -16,6 +17,7 @@ __all__ = [
     "fits_broadcast",
     "hot_keys",
     "label",
+    "latest_before",
     "number_steps",
     "ordered_values",
     "overlapping_pairs",

@@ -1,8 +1,8 @@
 """Landing jobs: validated page-view loads, late-view restatement and raw log parsing.
 
-Loads read with a declared schema (an hour key such as '2017010101' must stay text), mark
-each row with the first rule it breaks, and write the good rows and the quarantine from one
-persisted pass over the input. The restatement merges a batch into hour partitions by
+Loads read with a declared schema (an hour key such as '2017010101' must stay text) and mark
+each row with the first rule it breaks. Good and quarantined rows of an hour lie in one folder,
+so loading the hour again replaces both. The restatement merges a batch into hour partitions by
 rewriting only the partitions the batch touches, with the union of what is stored and what
 arrives, de-duplicated; the merged rows are checkpointed first so the write never reads the
 folders it replaces.
@@ -10,7 +10,6 @@ folders it replaces.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,27 +37,27 @@ def rejection_reason() -> Column:
     )
 
 
-def ingest_page_views(views: DataFrame, table: str, quarantine: str) -> DataFrame:
-    """Writes good rows to ``table`` by dt and bad rows with their reason to ``quarantine``.
+def read_loaded_views(spark: SparkSession, table: str, quarantined: bool = False) -> DataFrame:
+    """The good rows of ``table`` with the hour of the view, or the ``quarantined`` ones with their reason."""
+    added = [T.StructField("event_hour", T.TimestampNTZType()), T.StructField("reason", T.StringType())]
+    rows = spark.read.schema(T.StructType([*PAGE_VIEWS_SCHEMA.fields, *added])).parquet(table)
+    if quarantined:
+        return rows.filter(F.col("reason").isNotNull()).select(*PAGE_VIEWS_SCHEMA.fieldNames(), "reason")
+    return rows.filter(F.col("reason").isNull()).select(*PAGE_VIEWS_SCHEMA.fieldNames(), "event_hour")
 
-    Returns the stored good rows with ``event_hour``, the view time truncated to the hour.
+
+def ingest_page_views(views: DataFrame, table: str) -> DataFrame:
+    """Writes ``views`` to ``table`` by dt, bad rows with the reason, and returns the good rows.
+
+    Each hour loaded is replaced; good and quarantined rows of all others stay.
     """
-    marked = views.withColumn("reason", rejection_reason()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = marked.filter(F.col("reason").isNull()).drop("reason").withColumn(
-            "event_hour", F.date_trunc("hour", parse_wallclock("addtime", strict=True)).cast("timestamp_ntz")
-        )
-        write_parquet(good, table, by=["dt"], rebalance=True)
-        write_parquet(marked.filter(F.col("reason").isNotNull()), quarantine)
-    finally:
-        marked.unpersist()
-    schema = T.StructType([*PAGE_VIEWS_SCHEMA.fields, T.StructField("event_hour", T.TimestampNTZType())])
-    return views.sparkSession.read.schema(schema).parquet(table).select(*schema.fieldNames())
+    hour = F.date_trunc("hour", parse_wallclock("addtime", strict=True)).cast("timestamp_ntz")
+    write_parquet(views.withColumns({"event_hour": hour, "reason": rejection_reason()}), table, by=["dt"], rebalance=True)
+    return read_loaded_views(views.sparkSession, table)
 
 
 def ingest_page_views_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    base = out or run_dir(spark, "page_view_load")
-    return ingest_page_views(page_views(spark, root), f"{base}/views", f"{base}/quarantine")
+    return ingest_page_views(page_views(spark, root), out or run_dir(spark, "page_view_load"))
 
 
 STRICT_TIME_SQL = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"

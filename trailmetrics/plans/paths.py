@@ -29,8 +29,8 @@ from trailmetrics.operators import (
     top_k_per_group,
 )
 from trailmetrics.session import run_dir, shared_dir
-from trailmetrics.sources.sinks import write_report
-from trailmetrics.sources.tables import page_views, read_table
+from trailmetrics.sources.sinks import write_csv, write_report
+from trailmetrics.sources.tables import page_views, read_csv, read_table
 
 # Default hosts of the entry: a view of the partner site referred by the portal.
 PORTAL_HOST = "www.example.com"
@@ -663,11 +663,29 @@ def monthly_path_report(paths: DataFrame, names: DataFrame, months: Sequence[str
     return ranked.select("isnew", "channel", "path_names", *cols, "total", F.col("rank").cast("int"))
 
 
-def monthly_path_report_job(spark: SparkSession, root: str, months: Sequence[str] | None = ("202511", "202512", "202601", "202602")) -> DataFrame:
+def monthly_path_report_job(spark: SparkSession, root: str, months: Sequence[str] | None = None) -> DataFrame:
+    """The report over all months in which modules were clicked, or over the given ``months``."""
+    if months is None:
+        clicked = read_table(spark, root, "module_clicks").select(F.substring("ddate", 1, 6)).distinct()
+        months = sorted(r[0] for r in clicked.collect())
     paths = home_module_paths_job(spark, root)
     return monthly_path_report(paths, read_table(spark, root, "module_names"), months)
 
 
+def export_path_report(report: DataFrame, path: str) -> DataFrame:
+    """Writes the monthly report as one header CSV file in rank order and returns it read back.
+
+    The file replaces all that ``path`` held. It is written by one task, since a spreadsheet
+    opens one file.
+    """
+    write_csv(report.orderBy("rank"), path, single_file=True, whole=True)
+    return read_csv(report.sparkSession, path, report.schema)
+
+
+def path_report_export_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return export_path_report(monthly_path_report_job(spark, root), out or run_dir(spark, "path_report"))
+
+
 MONTHLY_PATH_REPORT_SQL = (
     "with hp as (" + HOME_MODULE_PATHS_SQL + f"""),
 {NAMES_CTE},
@@ -686,6 +704,7 @@ p as (select isnew, channel, path_names,
 select *, cast(row_number() over (order by total desc, isnew, channel, path_names) as integer) as rank from p
 """
 )
+PATH_REPORT_EXPORT_SQL = MONTHLY_PATH_REPORT_SQL
 
 
 def label_module_paths(clicks: DataFrame, names: DataFrame) -> DataFrame:

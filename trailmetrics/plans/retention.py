@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailmetrics.functions import CHANNELS, decode, parse_wallclock, week_start
@@ -186,3 +186,51 @@ RETENTION_MATRIX_SQL = (
     )
     + "\nfrom l group by 1, 2\n"
 )
+
+
+def weekly_visitor_growth(views: DataFrame) -> DataFrame:
+    """Active visitors per week, split into new, retained and returned ones, and those lost since the week before.
+
+    Each visitor's active weeks are compared with the active week before and after; weeks
+    without any activity get a row too.
+    """
+    weeks = views.filter(F.col("suv").isNotNull()).select("suv", _week().alias("week_start")).filter(F.col("week_start").isNotNull()).distinct()
+    visitor = Window.partitionBy("suv").orderBy("week_start")
+    before, after = F.lag("week_start").over(visitor), F.lead("week_start").over(visitor)
+    seen = weeks.select("week_start", before.alias("before"), after.alias("after"))
+    next_week = F.date_add("week_start", 7)
+    kind = (
+        F.when(F.col("before").isNull(), F.lit("new"))
+        .when(F.date_add("before", 7) == F.col("week_start"), F.lit("retained"))
+        .otherwise(F.lit("returned"))
+    )
+    stays = F.coalesce(F.col("after") == next_week, F.lit(False))
+    changes = F.array(F.struct("week_start", kind.alias("kind")), F.struct(F.when(~stays, next_week).alias("week_start"), F.lit("lost").alias("kind")))
+    counts = seen.select(F.explode(changes).alias("c")).select("c.*").groupBy("week_start", "kind").count()
+    span = weeks.agg(F.min("week_start").alias("a"), F.max("week_start").alias("b")).filter(F.col("a").isNotNull())
+    spine = span.select(F.explode(F.sequence("a", "b", F.expr("interval 7 days"))).alias("week_start"))
+
+    def total(*kinds: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kind").isin(*kinds), F.col("count"))), F.lit(0))
+
+    return spine.join(counts, "week_start", "left").groupBy("week_start").agg(
+        total("new", "retained", "returned").alias("active"), *[total(k).alias(k) for k in ("new", "retained", "returned", "lost")]
+    )
+
+
+def weekly_visitor_growth_job(spark: SparkSession, root: str) -> DataFrame:
+    return weekly_visitor_growth(page_views(spark, root))
+
+
+WEEKLY_VISITOR_GROWTH_SQL = f"""
+with v as (select distinct suv, {WEEK_SQL} as w from page_views where suv is not null and {WEEK_SQL} is not null),
+s as (select cast(unnest(generate_series(min(w), max(w), interval 7 day)) as date) as w from v)
+select s.w as week_start,
+       (select count(*) from v where v.w = s.w)::bigint as active,
+       (select count(*) from v where v.w = s.w and not exists (select 1 from v o where o.suv = v.suv and o.w < s.w))::bigint as new,
+       (select count(*) from v join v o on o.suv = v.suv and o.w = v.w - 7 where v.w = s.w)::bigint as retained,
+       (select count(*) from v where v.w = s.w and exists (select 1 from v o where o.suv = v.suv and o.w < s.w - 7)
+          and not exists (select 1 from v o where o.suv = v.suv and o.w = s.w - 7))::bigint as returned,
+       (select count(*) from v where v.w = s.w - 7 and not exists (select 1 from v o where o.suv = v.suv and o.w = s.w))::bigint as lost
+from s
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 #: Header CSV that keeps every text as it is: outer blanks, quotes, backslashes and line breaks.
-#: An empty text reads back as NULL.
+#: An empty text is written as "" and NULL as nothing; ``read_csv`` tells them apart.
 CSV_FORMAT = {
     "header": True,
     "escape": '"',
@@ -49,10 +49,14 @@ def write_csv(
     mode: str = "overwrite",
     single_file: bool = False,
     rebalance: bool = False,
+    whole: bool = False,
 ) -> None:
-    """Header CSV, partitioned by ``by``; ``single_file`` is for small reports only."""
+    """Header CSV, partitioned by ``by``; ``single_file`` is for small reports only.
+
+    ``overwrite`` replaces only the partitions written, or with ``whole`` all of ``path``.
+    """
     df = df.coalesce(1) if single_file else _balanced(df, by, rebalance)
-    writer = df.write.mode(mode).options(**CSV_FORMAT).option("partitionOverwriteMode", "dynamic")
+    writer = df.write.mode(mode).options(**CSV_FORMAT).option("partitionOverwriteMode", "static" if whole else "dynamic")
     if by:
         writer = writer.partitionBy(*by)
     writer.csv(path)

@@ -7,9 +7,15 @@ reach the scan; callers select and filter after reading and Catalyst pushes it d
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trailmetrics.sources.sinks import CSV_FORMAT
+
 PAGE_VIEWS_SCHEMA = T.StructType(
     [
         T.StructField("ssid", T.StringType()),
@@ -93,3 +99,18 @@ def read_events(
 def page_views(spark: SparkSession, root: str, dt_start: str | None = None, dt_end: str | None = None) -> DataFrame:
     """The page-view log, optionally restricted to an inclusive range of arrival hours ``dt``."""
     return read_events(spark, table_path(root, "page_views"), "dt", dt_start, dt_end, PAGE_VIEWS_SCHEMA)
+
+
+def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, base_path: str | None = None, header: bool = True) -> DataFrame:
+    """CSV files with columns known by position, every text as it was written.
+
+    A quoted empty text stays apart from an empty field, which is NULL: the reader marks it
+    with a value made up for this read, which is then replaced.
+    """
+    mark = uuid.uuid4().hex
+    reader = spark.read.schema(schema).options(**{**CSV_FORMAT, "header": header, "emptyValue": mark})
+    if base_path is not None:
+        reader = reader.option("basePath", base_path)
+    rows = reader.csv(paths)
+    texts = {f.name: F.when(F.col(f.name) != mark, F.col(f.name)).when(F.col(f.name) == mark, F.lit("")) for f in schema if isinstance(f.dataType, T.StringType)}
+    return rows.withColumns(texts)
