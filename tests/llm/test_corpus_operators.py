@@ -205,6 +205,23 @@ def test_leaks_join_windows_into_longest_matches():
     assert decontaminate.search_shard(["a b"], decontaminate.Windows([])) == [(2, 0, [])]
 
 
+def test_a_benchmark_searched_in_parts_gives_the_same_matches(spark):
+    # made-up items that overlap in the texts, repeat, or have no id
+    words = [f"t{n}" for n in range(40)]
+    items = [(str(n), " ".join(words[n : n + 12])) for n in range(0, 28, 4)] + [("3", "t5 t6"), (None, "t7 t8"), ("0", " ".join(words[:12])), ("9", None)]
+    texts = [" ".join(words), " ".join(words[3:20] + ["x"] + words[2:14]), None, "", "t7, T8!"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+
+    def found(part_chars):
+        rows = decontaminate.find_leaks(docs, benchmark, part_chars=part_chars).collect()
+        return {r["doc_id"]: (r["leaks"]["n_words"], r["leaks"]["n_hit"], sorted(map(str, r["leaks"]["matches"]))) for r in rows}
+
+    whole = found(1 << 24)
+    assert whole[0][1] == 36 and whole[4][1] == 2 and found(100) == whole
+    assert decontaminate.find_leaks(docs, benchmark.limit(0)).where("leaks.n_hit > 0").isEmpty()
+
+
 def test_lines_stay_in_the_last_document_only(docs, empty):
     rows = linededup.dedup_lines(docs).collect()
     assert len(rows) == docs.count()

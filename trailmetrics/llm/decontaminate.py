@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmetrics.llm.common import alnum_words
+from trailmetrics.llm.common import alnum_words, stored
 from trailmetrics.sources.tables import read_table
 
 #: Characters of text in one shard.
@@ -80,19 +80,41 @@ def search_shard(texts: list[str | None], windows: Windows) -> list[tuple[int, i
     return [(b - a - 1, int(hits[b] - hits[a]), matches[n]) for n, (a, b) in enumerate(zip(starts, starts[1:]))]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10, max_benchmark_chars: int = 1 << 26, into: str = "leaks") -> DataFrame:
+def covered(ranges: list[tuple[int, int]]) -> int:
+    """How many words the (start, n_words) ranges cover together."""
+    total = end = 0
+    for start, words in sorted(ranges):
+        total += max(0, start + words - max(start, end))
+        end = max(end, start + words)
+    return total
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10, part_chars: int = 1 << 24, into: str = "leaks") -> DataFrame:
     """``docs`` (text, any others) with struct column ``into``: n_words, n_hit, matches.
 
-    ``benchmark`` (item_id, text) is a fixed test set that every task holds; one with more than
-    ``max_benchmark_chars`` characters raises ValueError and should be searched in parts. Null
-    and empty texts have no words, repeated items match like single ones, and an item with a
-    null id marks words but has no name. An input column named ``into`` is replaced.
+    Every task holds the windows of ``benchmark`` (item_id, text). One with more than ``part_chars``
+    characters is searched for in parts of about that size, one after the other, and the matches are
+    merged. Null and empty texts have no words, repeated items match like single ones, and an item with
+    a null id marks words but has no name. An input column named ``into`` is replaced.
     """
-    chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    if chars > max_benchmark_chars:
-        raise ValueError(f"the benchmark has {chars} characters; search it in parts of at most {max_benchmark_chars}")
-    items = [(r["item_id"], r["text"]) for r in benchmark.select("item_id", "text").distinct().collect()]
-    shared = docs.sparkSession.sparkContext.broadcast(Windows(items, size))
+    items = benchmark.select("item_id", "text").distinct()
+    parts = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 1) // part_chars)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    found = search_part(docs, items.where(part == 0), size, into)
+    for n in range(1, parts):
+        found = search_part(stored(found, "searched"), items.where(part == n), size, into, merge=True)
+    return found
+
+
+def search_part(docs: DataFrame, items: DataFrame, size: int, into: str, merge: bool = False) -> DataFrame:
+    """``docs`` with the matches of ``items`` in column ``into``, added to those there if ``merge``."""
+    held = [(r["item_id"], r["text"]) for r in items.toLocalIterator()]
+    shared = docs.sparkSession.sparkContext.broadcast(Windows(held, size))
+
+    @F.pandas_udf("n_words long, n_hit long, matches array<struct<item_id: string, item_start: long, start: long, n_words: long>>")
+    def add_up(before: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
+        matches = [[*a, *b] for a, b in zip(before["matches"], new["matches"])]
+        return new.assign(matches=matches, n_hit=[covered([(m["start"], m["n_words"]) for m in found]) for found in matches])
 
     @F.pandas_udf("n_words long, n_hit long, matches array<struct<item_id: string, item_start: long, start: long, n_words: long>>")
     def search(texts: pd.Series) -> pd.DataFrame:
@@ -104,7 +126,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10, max_benchm
                 out.append((n_words, n_hit, named))
         return pd.DataFrame(out, columns=["n_words", "n_hit", "matches"])
 
-    return docs.withColumn(into, search("text"))
+    return docs.withColumn(into, add_up(into, search("text")) if merge else search("text"))
 
 
 def find_document_leaks(spark: SparkSession, root: str) -> DataFrame:
