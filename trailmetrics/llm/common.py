@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,9 @@ from trailmetrics.session import run_dir
 #: Lower-cases A-Z and turns every ASCII byte that is no letter or digit into a blank.
 ALNUM = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
+#: Bits of a bitmap of hashes.
+BITS = 1 << 26
+
 
 def alnum_words(text: str | None) -> list[bytes]:
     """Lower-cased words of ASCII letters, digits and any non-ASCII characters; none for null."""
@@ -40,3 +44,19 @@ def join_hot(rows: DataFrame, values: DataFrame, key: str, share: float = 1e-4)
     hot_values = F.broadcast(values.join(F.broadcast(hot), key))
     rest = rows.join(F.broadcast(hot), key, "left_anti")
     return rows.join(hot_values, key).unionByName(rest.join(values, key))
+
+
+def hash_bits(hashes: DataFrame) -> np.ndarray:
+    """Bitmap of fixed size that marks the 64-bit hashes in column ``key``."""
+    bit = F.pmod("key", F.lit(BITS)) + 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = np.zeros((BITS // 32768, 4096), dtype=np.uint8)
+    for row in parts.toLocalIterator():
+        bits[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bits.ravel()
+
+
+def marked(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether each unsigned hash is marked; a few others are too."""
+    at = keys & np.uint64(BITS - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailmetrics.llm.common import blank_words, join_hot, stored
+from trailmetrics.llm.common import blank_words, hash_bits, join_hot, marked, stored
 from trailmetrics.llm.simhash import components
 from trailmetrics.sources.tables import read_table
 
@@ -181,8 +181,17 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 85, part: int
     met = stored(join_hot(bands, shared, "band").groupBy("node", "head").agg(F.sum("size").alias("degree")), "met")
     clusters = components(met.select(F.col("node").alias("a"), F.col("head").alias("b"))).withColumnRenamed("root", "cluster")
     degrees = met.groupBy("node").agg(F.sum("degree").alias("degree"))
-    members = rows.select("node", "n", "registers", "text").join(clusters.join(degrees, "node"), "node")
-    members = stored(members.select("cluster", "node", "degree", "n", "registers", hashes("text").alias("hashes")), "clusters")
+    clusters = stored(clusters.join(degrees, "node"), "clusters")
+    held = docs.sparkSession.sparkContext.broadcast(hash_bits(clusters.select(F.xxhash64("node").alias("key"))))
+
+    @F.pandas_udf("boolean")
+    def met_others(keys: pd.Series) -> pd.Series:
+        return pd.Series(marked(keys.to_numpy(dtype=np.int64).view(np.uint64), held.value))
+
+    # keeps most texts that stand alone out of the shuffle
+    texts = rows.where(met_others(F.xxhash64("node"))).select("node", "n", "registers", "text")
+    members = texts.join(clusters, "node")
+    members = stored(members.select("cluster", "node", "degree", "n", "registers", hashes("text").alias("hashes")), "cluster-texts")
     groups = components(cluster_links(members, percent, part))
     rooted = stored(sets.join(groups, "node", "left").select("set", "first", F.coalesce("root", "node").alias("root")), "rooted")
     classes = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("set", "component_id")
