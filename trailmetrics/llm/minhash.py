@@ -45,7 +45,7 @@ def shingles(text: str | None, size: int, known: WordHashes) -> np.ndarray:
     words = blank_words(text)
     if not words:
         return np.zeros(0, dtype=np.uint64)
-    if len(known) > 1 << 20:
+    if len(known) > 1 << 17:
         known.clear()
     codes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
     size = min(size, len(words))
