@@ -5,9 +5,9 @@ states are word sequences and whose arcs carry how often a word followed. It gro
 a time from the sorted arcs before. The arcs of all blocks are then summed by range of their text,
 and every phrase is scored by looking its two parts up among the sums.
 
-Only words and pairs that are frequent enough can be part of a frequent phrase. A first pass counts
-them by hash and marks the frequent ones in a bitmap of fixed size; the automata follow marked
-pairs only. Wrongly marked ones cost time but change no count.
+Only words, pairs and triples that are frequent enough can be part of a frequent phrase. They are
+counted by hash first, and a bitmap of fixed size marks the frequent ones; the automata follow marked
+ones only. Wrongly marked ones cost time but change no count.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailmetrics.llm.common import join_hot, stored
+from trailmetrics.llm.common import hash_bits, join_hot, marked, stored
 from trailmetrics.sources.tables import read_table
 
-#: Words that one automaton reads, and bits of the bitmap of frequent words and pairs.
-BLOCK, BITS = 1 << 20, 1 << 26
+#: Words that one automaton reads.
+BLOCK = 1 << 19
 #: Lower-cases A-Z and turns all signs that end a piece of text into commas.
 SIGNS = bytes(b + 32 if 65 <= b <= 90 else 44 if b in b".,;:!?\n\v\f\r" else b for b in range(256))
 
@@ -64,10 +64,20 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(29)
 
 
+def marked_runs(keys: np.ndarray, path: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the two words from each place of ``path`` on, and where both and their pair are marked."""
+    pairs = pair_keys(keys[path[:-1]], keys[path[1:]])
+    return pairs, (path[:-1] > 0) & (path[1:] > 0) & marked(pairs, bits)
+
+
+def triple_keys(pairs: np.ndarray) -> np.ndarray:
+    return pair_keys(pairs[:-1], ~pairs[1:])
+
+
 def frequent_bits(texts: DataFrame, least: int) -> np.ndarray:
-    """Bitmap of the hashes of all words and pairs that occur ``least`` times in a language."""
+    """Bitmap of the hashes of all words, pairs and triples that occur ``least`` times in a language."""
 
-    def count_keys(batches):
+    def count_short(batches):
         for lang, words, path in read_blocks(batches):
             keys = word_keys(lang, words)
             yield pa.record_batch({"key": keys[1:].view(np.int64), "n": np.bincount(path, minlength=len(words))[1:]})
@@ -76,32 +86,35 @@ def frequent_bits(texts: DataFrame, least: int) -> np.ndarray:
             pairs, n = np.unique(first[both] * len(words) + second[both], return_counts=True)
             yield pa.record_batch({"key": pair_keys(keys[pairs // len(words)], keys[pairs % len(words)]).view(np.int64), "n": n})
 
-    counts = texts.mapInArrow(count_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    bit = F.pmod("key", F.lit(BITS)) + 1
-    parts = counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(bit).alias("part"))
-    bits = np.zeros((BITS // 32768, 4096), dtype=np.uint8)
-    for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toLocalIterator():
-        bits[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return bits.ravel()
+    def frequent(count) -> np.ndarray:
+        counts = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        return hash_bits(counts.where(F.col("n") >= least))
+
+    bits = frequent(count_short)
+    held = texts.sparkSession.sparkContext.broadcast(bits)
 
+    def count_triples(batches):
+        for lang, words, path in read_blocks(batches):
+            pairs, there = marked_runs(word_keys(lang, words), path, held.value)
+            triples, n = np.unique(triple_keys(pairs)[there[:-1] & there[1:]], return_counts=True)
+            yield pa.record_batch({"key": triples.view(np.int64), "n": n})
 
-def marked(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    at = keys & np.uint64(BITS - 1)
-    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    return bits | frequent(count_triples)
 
 
-def transducer_arcs(words: list[bytes], path: np.ndarray, starts: np.ndarray, goes_on: np.ndarray, longest: int):
+def transducer_arcs(words: list[bytes], path: np.ndarray, starts: np.ndarray, goes_on: list[np.ndarray], longest: int):
     """(texts, counts) of the arcs of each depth: every marked sequence of up to ``longest`` words.
 
-    ``starts`` marks the places where a sequence may begin, ``goes_on`` those that the next word may follow.
+    ``starts`` marks the places where a sequence may begin, and ``goes_on`` for each depth those that the
+    next word may follow; its last entry holds for all further depths.
     """
     texts, at = [b""], np.flatnonzero(starts)
     state = np.zeros(len(at), dtype=np.int64)
-    for _ in range(longest):
+    for depth in range(longest):
         arcs, state, n = np.unique(state * len(words) + path[at], return_inverse=True, return_counts=True)
         texts = [texts[a] + b" " + words[w] if texts[a] else words[w] for a, w in zip((arcs // len(words)).tolist(), (arcs % len(words)).tolist())]
         yield texts, n
-        more = goes_on[at]
+        more = goes_on[min(depth, len(goes_on) - 1)][at]
         at, state = at[more] + 1, state[more]
 
 
@@ -118,7 +131,9 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
             keys = word_keys(lang, words)
             inside = path > 0
             starts = inside & marked(keys, held.value)[path]
-            goes_on = np.append(inside[:-1] & inside[1:] & marked(pair_keys(keys[path[:-1]], keys[path[1:]]), held.value), False)
+            pairs, there = marked_runs(keys, path, held.value)
+            triples = there[:-1] & there[1:] & marked(triple_keys(pairs), held.value)
+            goes_on = [np.append(there, False), np.concatenate([[False], triples, [False]])]
             yield pa.record_batch({"lang": [lang], "phrase": [""], "n": [int(inside.sum())]})
             for found, n in transducer_arcs(words, path, starts, goes_on, longest):
                 yield pa.record_batch({"lang": pa.repeat(lang, len(n)), "phrase": pa.array([t.decode() for t in found], pa.string()), "n": n})
