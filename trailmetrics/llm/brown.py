@@ -24,6 +24,8 @@ from trailmetrics.sources.tables import read_table
 SINGLES, CLASSES = 512, 32
 #: Frequent words whose counts and classes every task holds; all others are looked up by a join.
 SHARED = 1 << 17
+#: Distinct words, or words and places, that a task counts before it passes them on.
+HELD = 1 << 18
 #: Class of both ends of a text.
 EDGE = CLASSES
 
@@ -117,16 +119,22 @@ def word_classes(texts: DataFrame, singles: dict[bytes, int], classes: np.ndarra
     """(word, n, class) of all words outside ``singles``: the likeliest class between their neighbours' classes."""
     edge, other, size = len(singles), len(singles) + 1, CLASSES + 2
 
+    def listed_places(seen: Counter) -> pd.DataFrame:
+        return pd.DataFrame({"word": [w for w, _ in seen], "place": [p for _, p in seen], "n": list(seen.values())})
+
     def count_places(batches):
+        seen = Counter()
         for batch in batches:
-            seen = Counter()
             for text in batch["text"]:
                 words = blank_words(text)
                 path = np.concatenate([[edge], word_codes(words, singles, other), [edge]])
                 at = np.flatnonzero(path == other)
                 places = classes[path[at - 1]] * size + classes[path[at + 1]]
                 seen.update(zip([words[n] for n in (at - 1).tolist()], places.tolist()))
-            yield pd.DataFrame({"word": [w for w, _ in seen], "place": [p for _, p in seen], "n": list(seen.values())})
+                if len(seen) >= HELD:
+                    yield listed_places(seen)
+                    seen = Counter()
+        yield listed_places(seen)
 
     share = np.log(links + 0.5) - np.log(links.sum(axis=1) + 0.5 * size)[:, None]
     size_of = np.log(links.sum(axis=0) + 0.5 * size)
@@ -141,7 +149,8 @@ def word_classes(texts: DataFrame, singles: dict[bytes, int], classes: np.ndarra
         weighted = fit[np.concatenate(places.tolist())] * np.concatenate(times.tolist())[:, None]
         return pd.Series(np.add.reduceat(weighted, starts).argmax(axis=1), dtype="int32")
 
-    places = texts.mapInPandas(count_places, "word binary, place int, n long").groupBy("word", "place").agg(F.sum("n").alias("n"))
+    # dealt by word once, for both sums
+    places = texts.mapInPandas(count_places, "word binary, place int, n long").repartition("word").groupBy("word", "place").agg(F.sum("n").alias("n"))
     listed = places.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("place", F.col("n").alias("times"))).alias("p"))
     return listed.select("word", "n", likeliest("p.place", "p.times").alias("class"))
 
@@ -189,11 +198,14 @@ def fit_classes(docs: DataFrame, singles: int = SINGLES, shared: int = SHARED) -
     """
 
     def count_words(batches):
+        counts = Counter()
         for batch in batches:
-            counts = Counter()
             for text in batch["text"]:
                 counts.update(blank_words(text))
-            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                if len(counts) >= HELD:
+                    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                    counts = Counter()
+        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
     texts = docs.select("text")
     counts = texts.mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
