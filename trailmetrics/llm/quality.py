@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmetrics.llm.common import stored
+from trailmetrics.llm.common import hash_bits, marked, stored
 from trailmetrics.sources.tables import read_table
 
 #: Frequent words whose vectors every task holds; all others are looked up by a join.
@@ -58,11 +58,47 @@ def word_vectors(ids: np.ndarray, context: np.ndarray) -> np.ndarray:
     return vectors
 
 
+def vectors_in_place(ids: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Vectors of the words at ``alone`` in a text, each from its two neighbours there."""
+    places, signs = index_places(ids)
+    context = np.zeros((len(alone), WIDTH))
+    for step in (-1, 1):
+        there = np.flatnonzero((alone + step >= 0) & (alone + step < len(ids)))
+        near = alone[there] + step
+        context[there[:, None], places[near]] += signs[near]
+    return word_vectors(ids[alone], context)
+
+
+def vectors_from(near: list[np.ndarray]) -> np.ndarray:
+    """Vectors of words, each given as its own id and those of all its neighbours; 0 stands for none."""
+    own = np.array([n[0] for n in near], dtype=np.int64)
+    ids = np.concatenate([np.zeros(0, dtype=np.int64), *[n[1:] for n in near]])
+    row = np.repeat(np.arange(len(near)), [len(n) - 1 for n in near])[ids != 0]
+    places, signs = index_places(ids[ids != 0])
+    context = np.bincount((row[:, None] * WIDTH + places).ravel(), signs.ravel(), len(near) * WIDTH).reshape(-1, WIDTH)
+    return word_vectors(own, context)
+
+
+def pack(near: np.ndarray) -> bytes:
+    """A word's vector in half precision, or what ``vectors_from`` makes it of if that is shorter."""
+    return near.tobytes() if near.nbytes < 2 * WIDTH else vectors_from([near])[0].astype(np.float16).tobytes()
+
+
+def unpack(packed: list[bytes]) -> np.ndarray:
+    short = np.array([len(p) < 2 * WIDTH for p in packed], dtype=bool)
+    vectors = np.zeros((len(packed), WIDTH))
+    vectors[short] = vectors_from([np.frombuffer(p, dtype=np.int64) for p in packed if len(p) < 2 * WIDTH])
+    vectors[~short] = np.frombuffer(b"".join(p for p in packed if len(p) == 2 * WIDTH), dtype=np.float16).reshape(-1, WIDTH)
+    return vectors
+
+
 @dataclass
 class WordVectors:
-    #: hashes of the shared words in order, their vectors, and (word, vector) of all others
+    #: hashes of the shared words in order, their vectors, marks of all words that occur more than
+    #: once, and (word, packed vector) of those that aren't shared
     ids: np.ndarray
     vectors: np.ndarray
+    repeated: np.ndarray
     others: DataFrame
 
 
@@ -75,7 +111,11 @@ def positions(ids: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def fit_vectors(docs: DataFrame, shared: int = SHARED) -> WordVectors:
-    """Vectors of all words in ``docs`` (text); every task holds those of the ``shared`` most frequent."""
+    """Vectors of all words in ``docs`` (text); every task holds those of the ``shared`` most frequent.
+
+    A word that occurs once has all its neighbours in its own text, so its vector is made there when
+    the text is read, and is stored nowhere.
+    """
 
     def count_words(batches):
         for batch in batches:
@@ -85,12 +125,13 @@ def fit_vectors(docs: DataFrame, shared: int = SHARED) -> WordVectors:
             yield pd.DataFrame({"word": list(counts), "n": list(counts.values())}, dtype="int64")
 
     texts = docs.select("text")
-    counts = texts.mapInPandas(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = stored(texts.mapInPandas(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "repeated-words")
     top = np.sort(np.array([r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(shared).collect()], dtype=np.int64))
-    held = docs.sparkSession.sparkContext.broadcast(top)
+    repeated = hash_bits(counts.select(F.col("word").alias("key")))
+    held = docs.sparkSession.sparkContext.broadcast((top, repeated))
 
     def sum_neighbours(batches):
-        known = held.value
+        known, marks = held.value
         sums, seen = np.zeros(len(known) * WIDTH, dtype=np.int32), np.zeros(len(known), dtype=bool)
         for batch in batches:
             rare = [np.zeros((0, 3), dtype=np.int64)]
@@ -103,7 +144,7 @@ def fit_vectors(docs: DataFrame, shared: int = SHARED) -> WordVectors:
                     mine = here >= 0
                     np.add.at(sums, (here[mine, None] * WIDTH + places[near][mine]).ravel(), signs[near][mine].ravel())
                 around = np.concatenate([[0], ids, [0]])
-                rare.append(np.stack([ids, around[:-2], around[2:]], axis=1)[at < 0])
+                rare.append(np.stack([ids, around[:-2], around[2:]], axis=1)[(at < 0) & marked(ids.view(np.uint64), marks)])
             yield pd.DataFrame(np.concatenate(rare), columns=["word", "before", "after"]).assign(sums=None)
         found = np.flatnonzero(seen)
         for part in np.array_split(found, len(found) // 8192 + 1):
@@ -121,18 +162,14 @@ def fit_vectors(docs: DataFrame, shared: int = SHARED) -> WordVectors:
 
     @F.pandas_udf("binary")
     def from_neighbours(words: pd.Series, near: pd.Series) -> pd.Series:
-        ids = np.concatenate([np.zeros(0, dtype=np.int64), *near])
-        row = np.repeat(np.arange(len(words)), near.str.len().astype(int))[ids != 0]
-        places, signs = index_places(ids[ids != 0])
-        context = np.bincount((row[:, None] * WIDTH + places).ravel(), signs.ravel(), len(words) * WIDTH).reshape(-1, WIDTH)
-        return pd.Series([v.tobytes() for v in word_vectors(words.to_numpy(dtype=np.int64), context).astype(np.float16)], dtype=object)
+        return pd.Series([pack(np.append(word, ids)) for word, ids in zip(words, near)], dtype=object)
 
     sums = stored(texts.mapInPandas(sum_neighbours, "word long, before long, after long, sums binary"), "neighbours")
     frequent = sums.where("sums is not null").select("word", "sums").repartition("word").mapInPandas(add_up, "word long, vector binary").toPandas()
     frequent = frequent.sort_values("word")
     vectors = np.frombuffer(b"".join(frequent["vector"]), dtype=np.float32).reshape(-1, WIDTH)
     near = sums.where("sums is null").groupBy("word").agg(F.concat(F.collect_list("before"), F.collect_list("after")).alias("near"))
-    return WordVectors(top, vectors, stored(near.select("word", from_neighbours("word", "near").alias("vector")), "word-vectors"))
+    return WordVectors(top, vectors, repeated, stored(near.select("word", from_neighbours("word", "near").alias("vector")), "word-vectors"))
 
 
 def pool_texts(docs: DataFrame, words: WordVectors) -> DataFrame:
@@ -140,17 +177,19 @@ def pool_texts(docs: DataFrame, words: WordVectors) -> DataFrame:
 
     It is zero for texts without known words, null ones included.
     """
-    held = docs.sparkSession.sparkContext.broadcast((words.ids, words.vectors))
+    held = docs.sparkSession.sparkContext.broadcast((words.ids, words.vectors, words.repeated))
 
     @F.pandas_udf("n long, total binary, others array<long>, times array<long>")
     def add_shared(texts: pd.Series) -> pd.DataFrame:
-        known, vectors = held.value
+        known, vectors, marks = held.value
         out = []
         for text in texts:
             ids = token_ids(text)
             at = positions(ids, known)
-            others, times = np.unique(ids[at < 0], return_counts=True)
-            out.append((len(ids), vectors[at[at >= 0]].sum(axis=0, dtype=np.float64).astype(np.float32).tobytes(), others, times))
+            again = marked(ids.view(np.uint64), marks)
+            others, times = np.unique(ids[(at < 0) & again], return_counts=True)
+            total = vectors[at[at >= 0]].sum(axis=0, dtype=np.float64) + vectors_in_place(ids, np.flatnonzero((at < 0) & ~again)).sum(axis=0)
+            out.append((len(ids), total.astype(np.float32).tobytes(), others, times))
         return pd.DataFrame(out, columns=["n", "total", "others", "times"])
 
     @F.pandas_udf("array<float>")
@@ -159,7 +198,7 @@ def pool_texts(docs: DataFrame, words: WordVectors) -> DataFrame:
         for size, start, often, found in zip(n, total, times, vectors):
             pooled = np.frombuffer(start, dtype=np.float32)
             if found is not None:
-                pooled = pooled + often @ np.frombuffer(b"".join(found), dtype=np.float16).reshape(-1, WIDTH).astype(np.float32)
+                pooled = pooled + often @ unpack(list(found))
             out.append((pooled / max(size, 1)).astype(np.float32))
         return pd.Series(out, dtype=object)
 
