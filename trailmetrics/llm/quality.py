@@ -148,14 +148,16 @@ def fit_vectors(docs: DataFrame, shared: int = SHARED) -> WordVectors:
             yield pd.DataFrame(np.concatenate(rare), columns=["word", "before", "after"]).assign(sums=None)
         found = np.flatnonzero(seen)
         for part in np.array_split(found, len(found) // 8192 + 1):
-            rows = [sums[n * WIDTH : (n + 1) * WIDTH].tobytes() for n in part.tolist()]
+            block = sums.reshape(-1, WIDTH)[part]
+            # one byte a number where that is enough
+            rows = [(b.astype(np.int8) if small else b).tobytes() for b, small in zip(block, np.abs(block).max(axis=1) < 128)]
             yield pd.DataFrame({"word": known[part], "before": 0, "after": 0, "sums": rows})
 
     def add_up(batches):
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for word, sums in zip(batch["word"].tolist(), batch["sums"]):
-                total[word] = total.get(word, 0) + np.frombuffer(sums, dtype=np.int32).astype(np.int64)
+                total[word] = total.get(word, 0) + np.frombuffer(sums, dtype=np.int8 if len(sums) == WIDTH else np.int32).astype(np.int64)
         ids = np.array(list(total), dtype=np.int64)
         vectors = word_vectors(ids, np.array(list(total.values()), dtype=float).reshape(-1, WIDTH)).astype(np.float32)
         yield pd.DataFrame({"word": ids, "vector": [v.tobytes() for v in vectors]})
