@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +35,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` stored as by ``stored`` for the length of a with block, which must write out what it makes of it."""
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def join_hot(rows: DataFrame, values: DataFrame, key: str, share: float = 1e-4) -> DataFrame:
     """Inner join of ``rows`` with ``values`` (one row per ``key``) that no frequent key can skew.
 

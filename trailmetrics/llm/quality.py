@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmetrics.llm.common import hash_bits, marked, stored
+from trailmetrics.llm.common import hash_bits, marked, stored, stored_meanwhile
 from trailmetrics.sources.tables import read_table
 
 #: Frequent words whose vectors every task holds; all others are looked up by a join.
@@ -125,9 +125,10 @@ def fit_vectors(docs: DataFrame, shared: int = SHARED) -> WordVectors:
             yield pd.DataFrame({"word": list(counts), "n": list(counts.values())}, dtype="int64")
 
     texts = docs.select("text")
-    counts = stored(texts.mapInPandas(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "repeated-words")
-    top = np.sort(np.array([r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(shared).collect()], dtype=np.int64))
-    repeated = hash_bits(counts.select(F.col("word").alias("key")))
+    counts = texts.mapInPandas(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    with stored_meanwhile(counts, "repeated-words") as counts:
+        top = np.sort(np.array([r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(shared).collect()], dtype=np.int64))
+        repeated = hash_bits(counts.select(F.col("word").alias("key")))
     held = docs.sparkSession.sparkContext.broadcast((top, repeated))
 
     def sum_neighbours(batches):
@@ -166,12 +167,13 @@ def fit_vectors(docs: DataFrame, shared: int = SHARED) -> WordVectors:
     def from_neighbours(words: pd.Series, near: pd.Series) -> pd.Series:
         return pd.Series([pack(np.append(word, ids)) for word, ids in zip(words, near)], dtype=object)
 
-    sums = stored(texts.mapInPandas(sum_neighbours, "word long, before long, after long, sums binary"), "neighbours")
-    frequent = sums.where("sums is not null").select("word", "sums").repartition("word").mapInPandas(add_up, "word long, vector binary").toPandas()
+    with stored_meanwhile(texts.mapInPandas(sum_neighbours, "word long, before long, after long, sums binary"), "neighbours") as sums:
+        frequent = sums.where("sums is not null").select("word", "sums").repartition("word").mapInPandas(add_up, "word long, vector binary").toPandas()
+        near = sums.where("sums is null").groupBy("word").agg(F.concat(F.collect_list("before"), F.collect_list("after")).alias("near"))
+        others = stored(near.select("word", from_neighbours("word", "near").alias("vector")), "word-vectors")
     frequent = frequent.sort_values("word")
     vectors = np.frombuffer(b"".join(frequent["vector"]), dtype=np.float32).reshape(-1, WIDTH)
-    near = sums.where("sums is null").groupBy("word").agg(F.concat(F.collect_list("before"), F.collect_list("after")).alias("near"))
-    return WordVectors(top, vectors, repeated, stored(near.select("word", from_neighbours("word", "near").alias("vector")), "word-vectors"))
+    return WordVectors(top, vectors, repeated, others)
 
 
 def pool_texts(docs: DataFrame, words: WordVectors) -> DataFrame:
