@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,11 +95,10 @@ def unpack(packed: list[bytes]) -> np.ndarray:
 
 @dataclass
 class WordVectors:
-    #: hashes of the shared words in order, their vectors, marks of all words that occur more than
-    #: once, and (word, packed vector) of those that aren't shared
-    ids: np.ndarray
-    vectors: np.ndarray
-    repeated: np.ndarray
+    #: sent to every task once: hashes of the shared words in order, their vectors, and marks of all
+    #: words that occur more than once
+    shared: Broadcast
+    #: (word, packed vector) of the marked words that aren't shared
     others: DataFrame
 
 
@@ -173,7 +173,8 @@ def fit_vectors(docs: DataFrame, shared: int = SHARED) -> WordVectors:
         others = stored(near.select("word", from_neighbours("word", "near").alias("vector")), "word-vectors")
     frequent = frequent.sort_values("word")
     vectors = np.frombuffer(b"".join(frequent["vector"]), dtype=np.float32).reshape(-1, WIDTH)
-    return WordVectors(top, vectors, repeated, others)
+    held.unpersist()
+    return WordVectors(docs.sparkSession.sparkContext.broadcast((top, vectors, repeated)), others)
 
 
 def pool_texts(docs: DataFrame, words: WordVectors) -> DataFrame:
@@ -181,7 +182,7 @@ def pool_texts(docs: DataFrame, words: WordVectors) -> DataFrame:
 
     It is zero for texts without known words, null ones included.
     """
-    held = docs.sparkSession.sparkContext.broadcast((words.ids, words.vectors, words.repeated))
+    held = words.shared
 
     @F.pandas_udf("n long, total binary, others array<long>, times array<long>")
     def add_shared(texts: pd.Series) -> pd.DataFrame:
