@@ -95,8 +95,8 @@ def unpack(packed: list[bytes]) -> np.ndarray:
 
 @dataclass
 class WordVectors:
-    #: sent to every task once: hashes of the shared words in order, their vectors, and marks of all
-    #: words that occur more than once
+    #: sent to every task once: hashes of the shared words in order, their vectors in half precision,
+    #: and marks of all words that occur more than once
     shared: Broadcast
     #: (word, packed vector) of the marked words that aren't shared
     others: DataFrame
@@ -160,7 +160,7 @@ def fit_vectors(docs: DataFrame, shared: int = SHARED) -> WordVectors:
             for word, sums in zip(batch["word"].tolist(), batch["sums"]):
                 total[word] = total.get(word, 0) + np.frombuffer(sums, dtype=np.int8 if len(sums) == WIDTH else np.int32).astype(np.int64)
         ids = np.array(list(total), dtype=np.int64)
-        vectors = word_vectors(ids, np.array(list(total.values()), dtype=float).reshape(-1, WIDTH)).astype(np.float32)
+        vectors = word_vectors(ids, np.array(list(total.values()), dtype=float).reshape(-1, WIDTH)).astype(np.float16)
         yield pd.DataFrame({"word": ids, "vector": [v.tobytes() for v in vectors]})
 
     @F.pandas_udf("binary")
@@ -172,7 +172,7 @@ def fit_vectors(docs: DataFrame, shared: int = SHARED) -> WordVectors:
         near = sums.where("sums is null").groupBy("word").agg(F.concat(F.collect_list("before"), F.collect_list("after")).alias("near"))
         others = stored(near.select("word", from_neighbours("word", "near").alias("vector")), "word-vectors")
     frequent = frequent.sort_values("word")
-    vectors = np.frombuffer(b"".join(frequent["vector"]), dtype=np.float32).reshape(-1, WIDTH)
+    vectors = np.frombuffer(b"".join(frequent["vector"]), dtype=np.float16).reshape(-1, WIDTH)
     held.unpersist()
     return WordVectors(docs.sparkSession.sparkContext.broadcast((top, vectors, repeated)), others)
 
@@ -186,8 +186,8 @@ def pool_texts(docs: DataFrame, words: WordVectors) -> DataFrame:
 
     @F.pandas_udf("n long, total binary, others array<long>, times array<long>")
     def add_shared(texts: pd.Series) -> pd.DataFrame:
-        known, vectors, marks = held.value
-        out = []
+        known, halves, marks = held.value
+        vectors, out = halves.astype(np.float32), []
         for text in texts:
             ids = token_ids(text)
             at = positions(ids, known)
