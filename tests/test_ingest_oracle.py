@@ -51,6 +51,18 @@ def test_restatement_in_any_order_and_repeated_is_the_same(spark, sf, tmp_out):
     assert rows_of_spark(spark.read.schema(once.schema).parquet(f"{tmp_out}/a")) == rows_of_spark(once)
 
 
+def test_restatement_reads_touched_hours_only_and_keeps_rows_without_hour(spark, tmp_out):
+    # made-up views; the last of each batch has neither a view time nor an arrival hour
+    schema = "ssid string, suv string, svn int, url string, addtime string, dt string"
+    hour = [("s", "v", 1, "u", "2025-12-01 10:00:00", "2025120110"), ("s", "v", 2, "u", "2025-12-01 11:00:00", "2025120111")]
+    ingest.merge_late_views(spark.createDataFrame([*hour, ("s", "v", 3, "u", None, None)], schema), tmp_out)
+    late = [("s", "v", 4, "u", "2025-12-01 10:30:00", "2025120112"), ("s", "v", 5, "u", None, None)]
+    merged = ingest.merge_late_views(spark.createDataFrame(late, schema), tmp_out)
+    assert sorted((r.svn, r.hour) for r in merged.collect()) == [
+        (1, "2025120110"), (2, "2025120111"), (3, None), (4, "2025120110"), (5, None)
+    ]
+
+
 def test_short_lines_go_to_quarantine(spark, sf, tmp_out):
     parsed = ingest.parse_traffic_lines_job(spark, sf, tmp_out).count()
     total = duck(sf).execute("select count(*) from traffic_lines").fetchone()[0]

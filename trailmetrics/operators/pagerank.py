@@ -1,5 +1,6 @@
 """PageRank by repeated propagation over an edge table, until the ranks stop changing.
 
+Nodes are numbered once, so the passes handle numbers only, whatever the length of the names.
 Each pass is one join of the weighted edges with the current ranks and one aggregate by
 target; with a node count under the broadcast bound the rank vector and the incoming sums
 are broadcast, so a pass shuffles only the per-target sums. The edge table is
@@ -35,6 +36,15 @@ def pagerank(
     """
     spark = edges.sparkSession
     shared_dir(spark)
+    # the checkpoint fixes the numbers
+    names = nodes.select(F.monotonically_increasing_id().alias("id"), "node").checkpoint()
+    edges = (
+        edges.join(names.select(F.col("node").alias("src"), F.col("id").alias("from")), "src")
+        .join(names.select(F.col("node").alias("dst"), F.col("id").alias("to")), "dst")
+        .select(F.col("from").alias("src"), F.col("to").alias("dst"), "count")
+        .checkpoint()
+    )
+    nodes = names.select(F.col("id").alias("node"))
     totals = edges.groupBy("src").agg(F.sum("count").alias("_out"))
     weighted = (
         edges.join(totals, "src")
@@ -46,7 +56,7 @@ def pagerank(
     with_out = nodes.join(totals.select(F.col("src").alias("node"), F.lit(True).alias("_has_out")), "node", "left")
     n = nodes.count()
     if n == 0:
-        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
+        return names.select("node", F.lit(None).cast("double").alias("rank"))
     ranks = with_out.select(
         "node",
         F.col("_has_out").isNull().alias("dangling"),
@@ -87,4 +97,4 @@ def pagerank(
             break
     else:
         raise RuntimeError(f"ranks still change by {change} after {max_iter} passes")
-    return ranks.select("node", "rank")
+    return names.join(ranks.select(F.col("node").alias("id"), "rank"), "id").select("node", "rank")

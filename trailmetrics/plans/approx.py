@@ -3,31 +3,24 @@
 * Distinct visitors use Spark's HLL sketch aggregate (Apache DataSketches): a fixed-size
   state per group that merges map-side, exact as a list of hashes while a group is small
   and a 2^14-register HyperLogLog (about 0.8% relative standard error) once it is large.
-* Frequent words use a Misra-Gries summary of ``k`` counters per week. Each task keeps one
-  summary per week while it reads its Arrow batches, so a task never holds more than ``k``
-  counters per week plus one batch; the task summaries are then summed by (week, word) and
-  reduced again to ``k`` counters per week. A counter underestimates its word's count by at
-  most n / (k + 1) for a week of n words, however many summaries were merged.
+* Frequent words use Spark's frequent-items sketch (``approx_top_k``), one state of fixed size per
+  week that merges map-side and is exact while a week has fewer distinct words than it tracks.
 * Quantiles use ``percentile_approx``, a mergeable quantile sketch that returns actual
   values with a bounded rank error.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmetrics.functions import parse_wallclock, seconds_between, tokens, week_start
-from trailmetrics.operators import top_k_per_group
 from trailmetrics.sources.tables import page_views
 
 # log2 of the HLL register count of the distinct-visitor sketch.
 UV_LG_K = 14
-# Counters per week of the frequent-word summary: error at most 1/201 of the week's words.
-SUMMARY_COUNTERS = 200
+# Words per week that the frequent-word sketch tracks.
+TRACKED_WORDS = 10_000
 # Requested quantiles of session views and duration.
 QUANTILES = (0.25, 0.5, 0.75, 0.95)
 # Accuracy of percentile_approx: rank error at most 1/accuracy of the group size.
@@ -50,44 +43,16 @@ def approx_daily_uv_by_domain_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- frequent words
 
 
-def _reduce(counts: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Misra-Gries reduction per week: keep the k largest counters minus the (k+1)-th."""
-    counts = counts.sort_values(["week", "count", "token"], ascending=[True, False, True], kind="mergesort")
-    rank = counts.groupby("week", sort=False).cumcount()
-    cut = counts["count"].where(rank == k).groupby(counts["week"]).transform("max").fillna(0)
-    kept = counts.assign(count=counts["count"] - cut)[rank < k]
-    return kept.reset_index(drop=True)
-
-
-def _summaries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.DataFrame({"week": pd.Series(dtype="object"), "token": pd.Series(dtype="object"), "count": pd.Series(dtype="int64")})
-        for batch in batches:
-            if batch.empty:
-                continue
-            counted = batch.groupby(["week", "token"], sort=False).size().rename("count").reset_index()
-            merged = pd.concat([summary, counted], ignore_index=True)
-            merged = merged.groupby(["week", "token"], sort=False, as_index=False)["count"].sum()
-            summary = _reduce(merged, k)
-        if not summary.empty:
-            yield summary
-
-    return summarize
-
-
-def approx_top_search_terms(views: DataFrame, n: int = 20, k: int = SUMMARY_COUNTERS) -> DataFrame:
-    """Per Sunday week, the n words with the largest Misra-Gries counters, ties by word."""
+def approx_top_search_terms(views: DataFrame, n: int = 20, tracked: int = TRACKED_WORDS) -> DataFrame:
+    """Per Sunday week, the n words with the largest estimated counts, ties by word."""
     words = views.select(
-        week_start(parse_wallclock("addtime").cast("date")).alias("week"), F.explode(tokens("kw")).alias("token")
-    ).filter(F.col("week").isNotNull())
-    local = words.mapInPandas(_summaries(k), "week date, token string, count long")
-    merged = local.groupBy("week", "token").agg(F.sum("count").alias("count"))
-    w = Window.partitionBy("week").orderBy(F.desc("count"), F.asc("token"))
-    ranked = merged.withColumn("_r", F.row_number().over(w))
-    cut = F.coalesce(F.max(F.when(F.col("_r") == k + 1, F.col("count"))).over(Window.partitionBy("week")), F.lit(0))
-    summary = ranked.withColumn("_cut", cut).filter(F.col("_r") <= k).withColumn("approx_count", F.col("count") - F.col("_cut"))
-    top = top_k_per_group(summary.drop("_r"), ["week"], [F.desc("approx_count"), F.asc("token")], n, "_rank")
-    return top.select(F.col("week").alias("week_start"), "token", F.col("approx_count").cast("bigint"))
+        week_start(parse_wallclock("addtime").cast("date")).alias("week_start"), F.explode(tokens("kw")).alias("token")
+    ).filter(F.col("week_start").isNotNull())
+    # more than n words are asked for, so that words with equal counts at the end can be put in order
+    found = words.groupBy("week_start").agg(F.call_function("approx_top_k", "token", F.lit(10 * n), F.lit(tracked)).alias("_top"))
+    ordered = F.array_sort(F.transform("_top", lambda t: F.struct((-t["count"]).alias("minus"), t["item"].alias("token"))))
+    top = found.select("week_start", F.explode(F.slice(ordered, 1, n)).alias("_t"))
+    return top.select("week_start", "_t.token", (-F.col("_t.minus")).cast("bigint").alias("approx_count"))
 
 
 def approx_top_search_terms_job(spark: SparkSession, root: str) -> DataFrame:

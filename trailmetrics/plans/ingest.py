@@ -89,8 +89,9 @@ def target_hour() -> Column:
 def merge_late_views(batch: DataFrame, table: str) -> DataFrame:
     """Merges ``batch`` into the hour-partitioned ``table``; returns the whole table.
 
-    Only the hours the batch touches are rewritten, each with the distinct union of its
-    stored rows and the batch rows; merging the same rows again changes nothing.
+    Only the hours the batch touches are read and rewritten, each with the distinct union of its
+    stored rows and the batch rows; merging the same rows again changes nothing. Their list holds
+    one short text per hour of the calendar, whatever the size of the batch.
     """
     spark = batch.sparkSession
     shared_dir(spark)
@@ -98,8 +99,11 @@ def merge_late_views(batch: DataFrame, table: str) -> DataFrame:
     schema = arriving.schema
     if path_exists(spark, table):
         stored = spark.read.schema(schema).parquet(table)
-        touched = arriving.select("hour").distinct()
-        merged = stored.join(touched, "hour", "left_semi").select(*schema.fieldNames()).unionByName(arriving)
+        touched = [r["hour"] for r in arriving.select("hour").distinct().collect()]
+        in_batch = F.col("hour").isin([h for h in touched if h is not None])
+        if None in touched:
+            in_batch |= F.col("hour").isNull()
+        merged = stored.filter(in_batch).unionByName(arriving)
     else:
         merged = arriving
     fixed = merged.distinct().checkpoint()
