@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from trailmetrics.operators import salted_join, steps_after
+from trailmetrics.operators import steps_after
 
 
 def _brute_steps(rows, lo, hi, which="first"):
@@ -30,33 +30,32 @@ def _brute_steps(rows, lo, hi, which="first"):
     return sorted(out)
 
 
-@pytest.mark.parametrize("hot_rows", [50, 1_000_000])
+@pytest.mark.parametrize("block", [None, 1, 7, 50])
 @pytest.mark.parametrize("which", ["first", "last"])
-def test_steps_after_matches_brute_force(spark, hot_rows, which):
-    # made-up groups: one hot group of 400 rows, small groups, groups without anchor
+def test_steps_after_matches_brute_force(spark, block, which):
+    # made-up groups: one hot group of 400 rows, small groups, groups without anchor, tied rows
     rnd = random.Random(7)
     rows = [("hot", i, rnd.random() < 0.05) for i in range(400)]
     for g in range(30):
         n = rnd.randint(1, 12)
         rows += [(f"g{g}", rnd.randint(0, 50) * 2 + 1, rnd.random() < 0.3) for _ in range(n)]
+    rows += [("tied", t, t == 3) for t in (1, 3, 3, 4, 4, 4)]
     df = spark.createDataFrame(rows, "g string, t int, a boolean")
-    got = steps_after(df, ["g"], ["t"], F.col("a"), 1, 3, which=which, hot_rows=hot_rows)
+    got = steps_after(df, ["g"], ["t"], F.col("a"), 1, 3, which=which, block=block and F.floor(F.col("t") / block))
     got_rows = sorted((r.g, r.t, r.step) for r in got.collect())
     assert got_rows == _brute_steps(rows, 1, 3, which)
 
 
-def test_keep_unanchored_gives_one_placeholder_per_group(spark):
+@pytest.mark.parametrize("block", [None, 1])
+def test_keep_unanchored_gives_one_placeholder_per_group(spark, block):
     rows = [("x", 1, False), ("x", 2, False), ("y", 1, True), ("y", 2, False)]
     df = spark.createDataFrame(rows, "g string, t int, a boolean")
-    got = sorted((r.g, r.t, r.step) for r in steps_after(df, ["g"], ["t"], F.col("a"), 0, 4, keep_unanchored=True).collect())
+    got = sorted((r.g, r.t, r.step) for r in steps_after(df, ["g"], ["t"], F.col("a"), 0, 4, keep_unanchored=True, block=block and F.col("t")).collect())
     assert got == [("x", None, None), ("y", 1, 0), ("y", 2, 1)]
 
 
-def test_salted_join_equals_plain_join(spark):
-    # made-up keys: one hot key, one ordinary key, a NULL key and a key only on the small side
-    big = spark.createDataFrame([("k1", i) for i in range(300)] + [("k2", 1), (None, 5)], "k string, v int")
-    small = spark.createDataFrame([("k1", "a"), ("k2", "b"), ("k3", "c")], "k string, s string")
-    for how in ("inner", "left"):
-        plain = sorted(map(tuple, big.join(small, ["k"], how).collect()), key=str)
-        salted = sorted(map(tuple, salted_join(big, small, ["k"], ["v"], how, hot_rows=10, buckets=8).collect()), key=str)
-        assert plain == salted
+def test_steps_after_reads_its_table_once(spark, sf):
+    views = spark.read.parquet(f"{sf}/page_views.parquet")
+    steps = steps_after(views, ["ssid"], ["svn"], F.col("url").contains("play"), 1, 3, block=F.floor(F.col("svn") / 10))
+    plan = steps._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1

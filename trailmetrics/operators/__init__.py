@@ -2,20 +2,16 @@
 
 from trailmetrics.operators.asof import latest_before
 from trailmetrics.operators.intervals import overlapping_pairs
-from trailmetrics.operators.lookup import bounded_broadcast, clean_dictionary, fits_broadcast, label
+from trailmetrics.operators.lookup import clean_dictionary, label
 from trailmetrics.operators.pagerank import pagerank
 from trailmetrics.operators.rangejoin import bucket_ranges, range_lookup
 from trailmetrics.operators.ranking import rank_all, top_k_per_group
 from trailmetrics.operators.reshape import pivot_fill
-from trailmetrics.operators.skew import hot_keys, salted_join
 from trailmetrics.operators.steps import number_steps, ordered_values, step_pv_uv, steps_after
 
 __all__ = [
-    "bounded_broadcast",
     "bucket_ranges",
     "clean_dictionary",
-    "fits_broadcast",
-    "hot_keys",
     "label",
     "latest_before",
     "number_steps",
@@ -25,7 +21,6 @@ __all__ = [
     "pivot_fill",
     "range_lookup",
     "rank_all",
-    "salted_join",
     "step_pv_uv",
     "steps_after",
     "top_k_per_group",

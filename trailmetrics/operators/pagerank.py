@@ -17,9 +17,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from trailmetrics.operators.lookup import BROADCAST_MAX_ROWS
 from trailmetrics.session import shared_dir
 
+# Ranks are broadcast up to this many nodes; a node is a number, a flag and a rank, under 40 bytes.
+BROADCAST_NODES = 2_000_000
+
 
 def pagerank(
     edges: DataFrame,
@@ -66,7 +68,7 @@ def pagerank(
     base = (1.0 - damping) / n
     # with a node count under the broadcast bound, the rank vector and the incoming sums are
     # broadcast, so a pass shuffles only the per-target sums; above it, both joins shuffle
-    small = n <= BROADCAST_MAX_ROWS
+    small = n <= BROADCAST_NODES
 
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df

@@ -1,9 +1,9 @@
 """Click-path steps: positions relative to an anchor event within ordered groups.
 
-``steps_after`` finds each group's anchor with an aggregate, drops the rows before it and
-keeps the next rows with a group-limited ``row_number``, so no task ever holds a whole
-group. ``number_steps`` numbers every row of a group with one window, for groups that are
-bounded by nature (a session). Neither needs a UDF or builds a group as an array.
+``steps_after`` finds each group's anchor and the rows after it with windows over one read of
+the table, and can split very large groups into blocks. ``number_steps`` numbers every row of
+a group with one window, for groups that are bounded by nature (a session). Neither needs a
+UDF or builds a group as an array.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmetrics.operators.skew import HOT_GROUP_ROWS, salted_join
-
 ColumnLike = Column | str
 
 
@@ -28,6 +26,27 @@ def number_steps(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]
     return df.withColumn(name, F.row_number().over(w))
 
 
+def _from_anchor(rows: DataFrame, groups: Sequence[ColumnLike], which: str) -> DataFrame:
+    """Adds each row's ``_position`` in its group, and from the anchor on ``_a`` and ``step``.
+
+    ``_a`` is the anchor's order key and carried values. All columns share one exchange and sort.
+    """
+    ordered = Window.partitionBy(*groups).orderBy(F.col("_okey"), F.col("_is_anchor").desc())
+    found = F.when(F.col("_is_anchor"), F.struct(F.col("_okey").alias("key"), "_carried"))
+    if which == "first":
+        anchor = F.min(found).over(ordered)
+    else:
+        anchor = F.max(found).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    after = F.col("_okey") >= F.col("_a.key")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.withColumn("_position", F.row_number().over(ordered))
+        .withColumn("_last", F.lead(F.lit(True)).over(ordered).isNull())
+        .withColumn("_a", anchor)
+        .withColumn("step", F.when(after, F.count(F.when(after, True)).over(so_far).cast("int") - 1))
+    )
+
+
 def steps_after(
     df: DataFrame,
     keys: Sequence[str],
@@ -38,7 +57,7 @@ def steps_after(
     which: str = "first",
     keep_unanchored: bool = False,
     carry: Sequence[str] = (),
-    hot_rows: int = HOT_GROUP_ROWS,
+    block: Column | None = None,
 ) -> DataFrame:
     """Rows at offsets ``lo..hi`` (0 <= lo <= hi) from the first (or ``which="last"``) anchor row.
 
@@ -46,39 +65,33 @@ def steps_after(
     ``carry`` (its value on the anchor row). Short groups give fewer rows; groups without an
     anchor give none, or with ``keep_unanchored`` one row of the keys with NULL elsewhere so
     the caller can report an empty path. Repeated rows are separate positions; among rows
-    tied on ``order`` the anchor comes first.
-
-    The anchor of each group is an aggregate (partial on the map side). Rows join their
-    group's anchor with a join that salts groups of more than ``hot_rows`` rows (and becomes a
-    broadcast join at run time when the anchors are small), rows before the anchor are
-    dropped, and ``row_number() <= hi + 1`` keeps the rest: Spark cuts each task's share of a
-    group to hi + 1 rows before the rows of a group meet, so even a group holding a large part
-    of the table reaches one task as a few rows. It all runs as one Spark job.
+    tied on ``order`` the anchor comes first. Rows with a NULL key belong to no group.
+
+    The table is read once. ``block`` splits groups too large for one task: it is computed from
+    the ``order`` columns and never falls along that order, such as the minute of an ordering
+    time. Each block is first cut to the rows that can still count, its first hi + 1 and those
+    up to hi after its own anchor, and only these meet in their group.
     """
     if not 0 <= lo <= hi:
         raise ValueError("steps_after needs 0 <= lo <= hi")
-    order_cols = _cols(order)
-    rows = df.withColumn("_okey", F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])).withColumn(
-        "_is_anchor", F.coalesce(anchor, F.lit(False))
+    rows = df.dropna(subset=list(keys)).withColumns(
+        {
+            "_okey": F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(_cols(order))]),
+            "_is_anchor": F.coalesce(anchor, F.lit(False)),
+            "_carried": F.struct(F.lit(0).alias("_"), *carry),
+        }
     )
-    pick = F.min if which == "first" else F.max
-    anchors = (
-        rows.filter(F.col("_is_anchor"))
-        .groupBy(*keys)
-        .agg(pick(F.struct(F.col("_okey").alias("key"), *[F.col(c).alias(c) for c in carry])).alias("_a"))
-    )
-    joined = salted_join(rows, anchors, keys, ["_okey"], hot_rows=hot_rows)
-    after = joined.filter(F.col("_okey") >= F.col("_a.key"))
-    w = Window.partitionBy(*keys).orderBy(F.col("_okey"), F.col("_is_anchor").desc())
-    kept = after.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= hi + 1)
-    kept = kept.withColumn("step", F.col("_rn") - 1).filter(F.col("step") >= lo)
-    for c in carry:
-        kept = kept.withColumn(f"anchor_{c}", F.col(f"_a.{c}"))
-    out = kept.drop("_okey", "_is_anchor", "_a", "_rn")
+    if block is not None:
+        cut = _from_anchor(rows.withColumn("_block", block), [*keys, "_block"], which)
+        rows = cut.filter((F.col("_position") <= hi + 1) | (F.col("step") <= hi)).select(*rows.columns)
+    steps = _from_anchor(rows, keys, which)
+    kept = F.col("step").between(lo, hi)
     if keep_unanchored:
-        groups = rows.select(*keys).distinct().join(anchors.select(*keys), list(keys), "left_anti")
-        out = out.unionByName(groups, allowMissingColumns=True)
-    return out
+        kept = kept | (F.col("_last") & F.col("_a").isNull())
+    values = [c if c in keys else F.when(F.col("_a").isNotNull(), F.col(c)).alias(c) for c in df.columns]
+    return steps.filter(kept).select(
+        *(values if keep_unanchored else df.columns), "step", *[F.col(f"_a._carried.{c}").alias(f"anchor_{c}") for c in carry]
+    )
 
 
 def step_pv_uv(steps: DataFrame, dim: str, visitor: str, step: str = "step") -> DataFrame:

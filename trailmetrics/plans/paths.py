@@ -1,9 +1,9 @@
 """Click-path analyses: where visitors go in the steps after an entry event.
 
-Every job follows one recipe (see ``operators.steps``): filter and project narrowly, number
-the rows of each group with one window, locate the anchor in the same window pass, keep a
-range of offsets, then aggregate. Groups are sessions, or visitor-hours and visitor-days,
-which bounds the rows one window partition holds. Lists are built only after the step
+Every job follows one recipe (see ``operators.steps``): filter and project narrowly, locate
+the anchor of each group and number the rows after it with windows, keep a range of offsets,
+then aggregate. Groups are sessions, or visitor-hours and visitor-days; very long ones are cut
+in blocks first. Lists are built only after the step
 filter, so they hold at most ``n`` elements.
 """
 
@@ -12,12 +12,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailmetrics.functions import CHANNELS, contains_any, decode
 from trailmetrics.operators import (
-    bounded_broadcast,
     clean_dictionary,
     label,
     number_steps,
@@ -57,6 +56,11 @@ def _views(views: DataFrame, *cols: str) -> DataFrame:
     return views.select(*cols).filter(F.col("ssid").isNotNull() & F.col("suv").isNotNull())
 
 
+def _session_block() -> Column:
+    """Thousands of views of a session, the part that one task orders at a time."""
+    return F.floor(F.col("svn") / 1000)
+
+
 def _entry(url_needle: str, ref_col: str, ref_needle: str):
     return F.col("url").contains(url_needle) & F.col(ref_col).contains(ref_needle)
 
@@ -74,7 +78,7 @@ def pages_after_entry(
     is the view k positions after it, wherever it leads.
     """
     v = _views(views, "ssid", "suv", "svn", "addtime", "url", "referdomain")
-    steps = steps_after(v, ["ssid", "suv"], VIEW_ORDER, _entry(page_host, "referdomain", referrer_host), 1, n)
+    steps = steps_after(v, ["ssid", "suv"], VIEW_ORDER, _entry(page_host, "referdomain", referrer_host), 1, n, block=_session_block())
     return step_pv_uv(steps, "url", "suv").select(F.col("step").cast("int"), "url", "pv", "uv")
 
 
@@ -117,7 +121,7 @@ def entry_step_funnel(
     with an entry. The share is taken over the aggregate of at most n + 1 rows.
     """
     v = _views(views, "ssid", "suv", "svn", "addtime", "url", "referdomain")
-    steps = steps_after(v, ["ssid", "suv"], VIEW_ORDER, _entry(page_host, "referdomain", referrer_host), 0, n)
+    steps = steps_after(v, ["ssid", "suv"], VIEW_ORDER, _entry(page_host, "referdomain", referrer_host), 0, n, block=_session_block())
     per_step = steps.groupBy("step").agg(F.count(F.lit(1)).alias("sessions"))
     entered = F.max(F.when(F.col("step") == 0, F.col("sessions"))).over(Window.partitionBy())
     return per_step.select(F.col("step").cast("int"), "sessions", (F.col("sessions") / entered).alias("share"))
@@ -141,7 +145,7 @@ select step, sessions, sessions / max(case when step = 0 then sessions end) over
 def path_page_stats(views: DataFrame, page_host: str = PARTNER_HOST, referrer_host: str = PORTAL_HOST, n: int = 3) -> DataFrame:
     """Page totals over steps 1..n after the entry: views and distinct sessions per URL."""
     v = _views(views, "ssid", "suv", "svn", "addtime", "url", "referdomain")
-    steps = steps_after(v, ["ssid", "suv"], VIEW_ORDER, _entry(page_host, "referdomain", referrer_host), 1, n)
+    steps = steps_after(v, ["ssid", "suv"], VIEW_ORDER, _entry(page_host, "referdomain", referrer_host), 1, n, block=_session_block())
     return steps.groupBy("url").agg(F.count(F.lit(1)).alias("pv"), F.count_distinct("ssid").alias("sessions"))
 
 
@@ -270,7 +274,7 @@ def modules_after_entry(
 ) -> DataFrame:
     """Module clicks at steps 1..n after each session's first entry click, with names."""
     c = _clicks(clicks, "ssid", "uv", "svn", "ts", "ads_code", "url", "ref_url")
-    steps = steps_after(c, ["ssid", "uv"], CLICK_ORDER, _entry(page_prefix, "ref_url", referrer_host), 1, n)
+    steps = steps_after(c, ["ssid", "uv"], CLICK_ORDER, _entry(page_prefix, "ref_url", referrer_host), 1, n, block=_session_block())
     counts = step_pv_uv(steps, "ads_code", "uv")
     return label(counts, "ads_code", module_dictionary(names)).select(
         F.col("step").cast("int"), "ads_code", "name", "pv", "uv"
@@ -421,7 +425,10 @@ def next_pages_by_landing(
     visitors = v.filter(F.col("url").isin(*urls)).select("suv").distinct()
     v = v.join(visitors, "suv", "left_semi").withColumn("hour", F.substring("addtime", 1, 13))
     v = v.withColumn("label", F.try_element_at(labels, F.col("url")))
-    steps = steps_after(v, ["suv", "hour"], ["addtime", "svn", "url"], contains_any("url", urls), 1, n, carry=["label"])
+    minute = F.substring("addtime", 1, 16)
+    steps = steps_after(
+        v, ["suv", "hour"], ["addtime", "svn", "url"], contains_any("url", urls), 1, n, carry=["label"], block=minute
+    )
     return (
         steps.filter(F.col("anchor_label").isNotNull())
         .groupBy(F.col("anchor_label").alias("label"), F.col("step").cast("int").alias("step"), "url")
@@ -529,10 +536,13 @@ def home_module_paths(
     c = clicks.select("uv", "ddate", "isnew", "ts", "svn", "ads_code", "url", "ref_type").filter(
         F.col("uv").isNotNull() & F.col("ddate").isNotNull() & F.col("isnew").isNotNull()
     )
-    deny = bounded_broadcast(excluded_modules(names, keywords))
+    deny = excluded_modules(names, keywords)
     c = c.join(deny, F.trim(c["ads_code"]) == deny["code"], "left_anti")
     c = c.join(portal_visitor_days(views), ["uv", "ddate"], "left_semi")
-    steps = steps_after(c, keys, ["ts", "svn", "ads_code"], F.col("url") == home, 0, n - 1, keep_unanchored=True, carry=["ref_type"])
+    minute = F.floor(F.col("ts") / 60_000)
+    steps = steps_after(
+        c, keys, ["ts", "svn", "ads_code"], F.col("url") == home, 0, n - 1, keep_unanchored=True, carry=["ref_type"], block=minute
+    )
     packed = F.when(F.col("step").isNotNull(), F.struct(F.col("step"), F.col("ads_code")))
     return steps.groupBy(*keys).agg(
         F.first(decode(F.col("anchor_ref_type"), CHANNELS)).alias("channel"),
