@@ -15,6 +15,7 @@ CASES = [
     (paths.first_modules_after_entry_job, paths.FIRST_MODULES_AFTER_ENTRY_SQL),
     (paths.modules_after_entry_job, paths.MODULES_AFTER_ENTRY_SQL),
     (paths.module_click_trails_job, paths.MODULE_CLICK_TRAILS_SQL),
+    (paths.module_trail_report_job, paths.MODULE_TRAIL_REPORT_SQL),
     (paths.trails_after_target_job, paths.TRAILS_AFTER_TARGET_SQL),
     (paths.next_pages_by_landing_job, paths.NEXT_PAGES_BY_LANDING_SQL),
     (paths.session_depth_job, paths.SESSION_DEPTH_SQL),

@@ -1,6 +1,7 @@
-"""Reusable DataFrame operators: steps, lookups, as-of joins, ranking, range joins, pivots, PageRank."""
+"""Reusable DataFrame operators: steps, lookups, as-of joins, ranking, range joins, pivots, PageRank, components."""
 
 from trailmetrics.operators.asof import latest_before
+from trailmetrics.operators.components import connected_components
 from trailmetrics.operators.intervals import overlapping_pairs
 from trailmetrics.operators.lookup import clean_dictionary, label
 from trailmetrics.operators.pagerank import pagerank
@@ -12,6 +13,7 @@ from trailmetrics.operators.steps import number_steps, ordered_values, step_pv_u
 __all__ = [
     "bucket_ranges",
     "clean_dictionary",
+    "connected_components",
     "label",
     "latest_before",
     "number_steps",

@@ -53,12 +53,12 @@ def export_module_reach(
 ) -> DataFrame:
     """Writes each module's distinct visitor ids to ``path`` and returns the reach per module.
 
-    The members are hash-partitioned by code, so each module's list lies in one file; the
+    A module's list lies in one file, or in several if it is too large for one task; the
     counts are taken from the written lists. Modules with clicks only from NULL visitors
     have reach 0.
     """
     members = module_members(clicks, page, codes)
-    write_parquet(members.repartition("ads_code").sortWithinPartitions("ads_code", "uv"), path)
+    write_parquet(members.hint("rebalance", "ads_code").sortWithinPartitions("ads_code", "uv"), path)
     spark = clicks.sparkSession
     written = spark.read.schema(MEMBER_SCHEMA).parquet(path).groupBy("ads_code").agg(F.count(F.lit(1)).alias("uv"))
     c = clicks.filter(F.col("url") == page)

@@ -321,30 +321,35 @@ def _trail(starts: DataFrame, keys: Sequence[str], links: DataFrame, first_offse
     return ordered_values(hits, list(dict.fromkeys([*keys, "ssid"])), ["rn"], "u", "urls")
 
 
-def module_click_trails(clicks: DataFrame, links: DataFrame, page: str = HOME_PAGE, n: int = 5) -> DataFrame:
-    """Per (visitor, session, module) clicked on ``page``: link targets from the module's
-    first click time on, at most n; an empty list when no link click has exactly that time.
-
-    Sessions without any link click give no rows.
-    """
+def dated_click_trails(clicks: DataFrame, links: DataFrame, page: str = HOME_PAGE, n: int = 5) -> DataFrame:
+    """``module_click_trails`` with ``ddate``, the day of the module's first click."""
     numbered = _numbered_links(links)
     first_at = numbered.groupBy("ssid", "ts").agg(F.min("rn").alias("start"))
     mods = (
         clicks.filter((F.col("url") == page) & F.col("uv").isNotNull() & F.col("ssid").isNotNull() & F.col("ads_code").isNotNull())
         .groupBy("uv", "ssid", "ads_code")
-        .agg(F.min("ts").alias("t0"))
+        .agg(F.min("ts").alias("t0"), F.min(F.when(F.col("ts").isNotNull(), F.struct("ts", "ddate")))["ddate"].alias("ddate"))
         .join(numbered.select("ssid").distinct(), "ssid", "left_semi")
     )
     keys = ["uv", "ssid", "ads_code"]
     starts = mods.join(first_at, (mods["ssid"] == first_at["ssid"]) & (mods["t0"] == first_at["ts"]), "left").select(
-        *[mods[k] for k in keys], "start"
+        *[mods[k] for k in keys], "ddate", "start"
     )
     trails = _trail(starts.filter(F.col("start").isNotNull()), keys, numbered, 0, n)
-    return starts.select(*keys).join(trails, keys, "left").select(
-        *keys, F.coalesce(F.col("urls"), F.array().cast("array<string>")).alias("urls")
+    return starts.select(*keys, "ddate").join(trails, keys, "left").select(
+        *keys, "ddate", F.coalesce(F.col("urls"), F.array().cast("array<string>")).alias("urls")
     )
 
 
+def module_click_trails(clicks: DataFrame, links: DataFrame, page: str = HOME_PAGE, n: int = 5) -> DataFrame:
+    """Per (visitor, session, module) clicked on ``page``: link targets from the module's
+    first click time on, at most n; an empty list when no link click has exactly that time.
+
+    Sessions without any link click give no rows.
+    """
+    return dated_click_trails(clicks, links, page, n).drop("ddate")
+
+
 def module_click_trails_job(spark: SparkSession, root: str) -> DataFrame:
     return module_click_trails(read_table(spark, root, "module_clicks"), read_table(spark, root, "link_clicks"))
 
@@ -364,6 +369,29 @@ from s left join t on s.uv = t.uv and s.ssid = t.ssid and s.ads_code = t.ads_cod
 """
 
 
+def module_trail_report(clicks: DataFrame, links: DataFrame, names: DataFrame) -> DataFrame:
+    """Per day and home-page module: each click trail, joined by '|', and how often it occurs."""
+    trails = dated_click_trails(clicks, links).withColumn("trail", F.array_join("urls", "|"))
+    counted = trails.groupBy("ddate", "ads_code", "trail").agg(F.count(F.lit(1)).alias("trails"))
+    return label(counted, "ads_code", module_dictionary(names)).select("ddate", "ads_code", "name", "trail", "trails")
+
+
+def module_trail_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return module_trail_report(*[read_table(spark, root, t) for t in ("module_clicks", "link_clicks", "module_names")])
+
+
+MODULE_TRAIL_REPORT_SQL = f"""
+with t as ({MODULE_CLICK_TRAILS_SQL}), {NAMES_CTE},
+c as (select uv, ssid, ads_code, ddate, ts, min(ts) over (partition by uv, ssid, ads_code) as t0
+      from module_clicks where url = 'http://www.example.com/'),
+d as (select uv, ssid, ads_code, min(ddate) as ddate from c where ts = t0 group by 1, 2, 3),
+r as (select d.ddate, t.ads_code, array_to_string(t.urls, '|') as trail, count(*)::bigint as trails
+      from t left join d on t.uv = d.uv and t.ssid = d.ssid and t.ads_code = d.ads_code group by 1, 2, 3)
+select r.ddate, r.ads_code, coalesce(names.name, r.ads_code) as name, r.trail, r.trails
+from r left join names on r.ads_code = names.code
+"""
+
+
 def trails_after_target(
     clicks: DataFrame,
     links: DataFrame,
