@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,3 +60,12 @@ def test_steps_after_reads_its_table_once(spark, sf):
     steps = steps_after(views, ["ssid"], ["svn"], F.col("url").contains("play"), 1, 3, block=F.floor(F.col("svn") / 10))
     plan = steps._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
+
+
+def test_blocks_are_dealt_out_after_a_join_on_the_group(spark):
+    views = spark.range(100).selectExpr("id % 2 as g", "id as t", "id = 50 as a")
+    known = views.select("g").distinct().hint("merge")
+    steps = steps_after(views.join(known, "g", "left_semi"), ["g"], ["t"], F.col("a"), 1, 3, block=F.floor(F.col("t") / 10))
+    plan = steps._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(g#\d+L, _block#\d+L", plan)
+    assert sorted((r.t, r.step) for r in steps.collect()) == [(52, 1), (54, 2), (56, 3)]

@@ -70,7 +70,8 @@ def steps_after(
     The table is read once. ``block`` splits groups too large for one task: it is computed from
     the ``order`` columns and never falls along that order, such as the minute of an ordering
     time. Each block is first cut to the rows that can still count, its first hi + 1 and those
-    up to hi after its own anchor, and only these meet in their group.
+    up to hi after its own anchor, and only these meet in their group. Blocks are dealt out
+    even if a join before this step has already brought the rows of each group together.
     """
     if not 0 <= lo <= hi:
         raise ValueError("steps_after needs 0 <= lo <= hi")
@@ -82,7 +83,8 @@ def steps_after(
         }
     )
     if block is not None:
-        cut = _from_anchor(rows.withColumn("_block", block), [*keys, "_block"], which)
+        blocks = rows.withColumn("_block", block).repartition(*keys, "_block")
+        cut = _from_anchor(blocks, [*keys, "_block"], which)
         rows = cut.filter((F.col("_position") <= hi + 1) | (F.col("step") <= hi)).select(*rows.columns)
     steps = _from_anchor(rows, keys, which)
     kept = F.col("step").between(lo, hi)

@@ -445,13 +445,15 @@ def next_pages_by_landing(
 
     Visitors qualify by an exact catalogue URL. In each (visitor, hour) the anchor is the
     first view whose URL contains a catalogue URL; it is labelled by the catalogue URL it
-    equals exactly, and an anchor with no exact match drops its group.
+    equals exactly, and an anchor with no exact match drops its group. So a visitor can only
+    count in the hours of an exact match, and qualifies hour by hour: no task has to hold all
+    views of a visitor.
     """
     urls = [u for _, u in catalogue]
     labels = F.create_map(*[x for lab, u in catalogue for x in (F.lit(u), F.lit(lab))])
-    v = views.select("suv", "svn", "addtime", "url").filter(F.col("suv").isNotNull())
-    visitors = v.filter(F.col("url").isin(*urls)).select("suv").distinct()
-    v = v.join(visitors, "suv", "left_semi").withColumn("hour", F.substring("addtime", 1, 13))
+    v = views.select("suv", "svn", "addtime", "url", F.substring("addtime", 1, 13).alias("hour")).filter(F.col("suv").isNotNull())
+    visitors = v.filter(F.col("url").isin(*urls)).select("suv", "hour").distinct()
+    v = v.join(visitors, ["suv", "hour"], "left_semi")
     v = v.withColumn("label", F.try_element_at(labels, F.col("url")))
     minute = F.substring("addtime", 1, 16)
     steps = steps_after(
