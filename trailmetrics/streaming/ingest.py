@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from trailmetrics.plans.ingest import parse_traffic_lines, short_lines
 from trailmetrics.session import run_dir
 from trailmetrics.sources.tables import PAGE_VIEWS_SCHEMA, TRAFFIC_LINES_SCHEMA, table_path
-from trailmetrics.streaming.core import batch_writer, latest_per_key, read_batches, run_to_end, stream_table
+from trailmetrics.streaming.core import batch_writer, latest_per_key, read_batches, run_stateful, run_to_end, stream_table
 
 PARSED_SCHEMA = T.StructType(
     [
@@ -68,7 +68,7 @@ def late_view_hourly_counts(views: DataFrame, out: str, checkpoint: str, latenes
         .agg(F.count(F.lit(1)).alias("views"))
         .select(F.col("_w.start").alias("hour"), "views")
     )
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out)), checkpoint)
+    run_stateful(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out)), checkpoint, views.sparkSession)
     return latest_per_key(read_batches(views.sparkSession, out, HOURLY_SCHEMA), ["hour"], ["views"])
 
 
