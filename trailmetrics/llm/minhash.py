@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailmetrics.llm.common import blank_words, hash_bits, join_hot, marked, stored
+from trailmetrics.llm.common import blank_words, hash_bits, join_hot, marked, stored, stored_meanwhile
 from trailmetrics.llm.simhash import components
 from trailmetrics.sources.tables import read_table
 
@@ -114,14 +114,21 @@ def first_in_line(waiting: DataFrame, part: int) -> DataFrame:
     return waiting.select("node")
 
 
+def sliced(clusters: DataFrame, part: int) -> DataFrame:
+    """``clusters`` (cluster, node, n, any others) with the slice of each node and the slices of its cluster.
+
+    A cluster has a slice for every ``part`` shingles.
+    """
+    loads = stored(clusters.groupBy("cluster").agg(F.ceil(F.sum("n") / part).cast("int").alias("slices")), "cluster-loads")
+    return join_hot(clusters, loads, "cluster").withColumn("slice", F.pmod(F.xxhash64("node"), F.col("slices")).cast("int"))
+
+
 def cluster_links(members: DataFrame, percent: int, part: int = PART) -> DataFrame:
     """(a, b) that connect all ``members`` linked within their cluster.
 
-    Members are (cluster, node, degree, n, registers, hashes). A cluster of more than ``part``
-    shingles is dealt to several tasks, and those that ask are sent to each.
+    Members are (cluster, slice, slices, node, degree, n, registers, hashes). The slices of a cluster
+    are dealt to several tasks, and those that ask are sent to each.
     """
-    loads = members.groupBy("cluster").agg(F.ceil(F.sum("n") / part).cast("int").alias("slices"))
-    members = stored(join_hot(members, loads, "cluster").withColumn("slice", F.pmod(F.xxhash64("node"), F.col("slices")).cast("int")), "members")
     waiting = members.select("cluster", "slice", "slices", "node", "degree", "n")
     asked = links = None
     while True:
@@ -155,18 +162,22 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 85, part: int
     """
     known = WordHashes()
 
-    @F.pandas_udf("n long, set binary, registers binary, bands array<long>")
+    @F.pandas_udf("n long, set binary, registers binary")
     def sketch(texts: pd.Series) -> pd.DataFrame:
         out = []
         for text in texts:
             hashes = shingles(text, shingle, known)
             if not len(hashes):
-                out.append((0, None, None, None))
+                out.append((0, None, None))
                 continue
-            kept = registers(hashes)
-            bands = [xxhash.xxh64_intdigest(kept[at : at + BAND].tobytes(), at) - (1 << 63) for at in range(0, REGISTERS - BAND + 1, BAND)]
-            out.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), kept.tobytes(), bands))
-        return pd.DataFrame(out, columns=["n", "set", "registers", "bands"])
+            out.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), registers(hashes).tobytes()))
+        return pd.DataFrame(out, columns=["n", "set", "registers"])
+
+    @F.pandas_udf("array<long>")
+    def bands_of(kept: pd.Series) -> pd.Series:
+        starts = range(0, REGISTERS - BAND + 1, BAND)
+        # a register takes two bytes
+        return pd.Series([[xxhash.xxh64_intdigest(k[2 * at : 2 * (at + BAND)], at) - (1 << 63) for at in starts] for k in kept], dtype=object)
 
     @F.pandas_udf("binary")
     def hashes(texts: pd.Series) -> pd.Series:
@@ -176,12 +187,14 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 85, part: int
     rows = rows.select("doc_id", "text", "node", "s.*")
     # equal sets are compared once
     sets = stored(rows.where("n > 0").groupBy("set").agg(F.min("node").alias("node"), F.min("doc_id").alias("first")), "distinct-sets")
-    bands = stored(rows.select("node", "bands").join(sets.select("node"), "node").select("node", F.explode("bands").alias("band")), "bands")
-    shared = bands.groupBy("band").agg(F.count("*").alias("size"), F.min("node").alias("head")).where("size > 1")
-    met = stored(join_hot(bands, shared, "band").groupBy("node", "head").agg(F.sum("size").alias("degree")), "met")
+    bands = rows.select("node", "registers").join(sets.select("node"), "node").select("node", F.explode(bands_of("registers")).alias("band"))
+    with stored_meanwhile(bands, "bands") as bands:
+        # most bands stand alone: the others are stored, so that a short list of them is sent to the tasks
+        shared = stored(bands.groupBy("band").agg(F.count("*").alias("size"), F.min("node").alias("head")).where("size > 1"), "shared-bands")
+        met = stored(join_hot(bands, shared, "band", sizes="size").groupBy("node", "head").agg(F.sum("size").alias("degree")), "met")
     clusters = components(met.select(F.col("node").alias("a"), F.col("head").alias("b"))).withColumnRenamed("root", "cluster")
     degrees = met.groupBy("node").agg(F.sum("degree").alias("degree"))
-    clusters = stored(clusters.join(degrees, "node"), "clusters")
+    clusters = stored(clusters.join(degrees, "node").join(rows.select("node", "n"), "node"), "clusters")
     held = docs.sparkSession.sparkContext.broadcast(hash_bits(clusters.select(F.xxhash64("node").alias("key"))))
 
     @F.pandas_udf("boolean")
@@ -189,10 +202,11 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 85, part: int
         return pd.Series(marked(keys.to_numpy(dtype=np.int64).view(np.uint64), held.value))
 
     # keeps most texts that stand alone out of the shuffle
-    texts = rows.where(met_others(F.xxhash64("node"))).select("node", "n", "registers", "text")
-    members = texts.join(clusters, "node")
-    members = stored(members.select("cluster", "node", "degree", "n", "registers", hashes("text").alias("hashes")), "cluster-texts")
-    groups = components(cluster_links(members, percent, part))
+    texts = rows.where(met_others(F.xxhash64("node"))).select("node", "registers", "text")
+    members = texts.join(stored(sliced(clusters, part), "slices"), "node")
+    members = members.select("cluster", "slice", "slices", "node", "degree", "n", "registers", hashes("text").alias("hashes"))
+    with stored_meanwhile(members, "members") as members:
+        groups = components(cluster_links(members, percent, part))
     rooted = stored(sets.join(groups, "node", "left").select("set", "first", F.coalesce("root", "node").alias("root")), "rooted")
     classes = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("set", "component_id")
     found = join_hot(rows.where("n > 0").select("doc_id", "n", "set"), stored(classes, "classes"), "set").select("doc_id", "n", "component_id")
