@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from trailmetrics.llm import common, minhash
+from trailmetrics.llm import brown, common, minhash
 from trailmetrics.session import shared_dir
 
 
@@ -39,3 +39,9 @@ def test_storing_rows_leaves_no_shuffle_files(spark):
 def test_near_copies_delete_their_working_tables(docs, new_folders):
     assert minhash.near_copies(docs).count() == 40
     assert new_folders() and not new_folders() & {"bands", "members", "cluster-texts"}
+
+
+def test_class_model_deletes_the_paths_it_learns_from(docs, new_folders):
+    model = brown.fit_classes(docs, singles=3, shared=5)
+    assert not new_folders() & {"word-paths", "training-paths"}
+    assert brown.score_texts(docs, model).count() == 40

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmetrics.llm.common import blank_words, stored
+from trailmetrics.llm.common import blank_words, stored, stored_meanwhile
 from trailmetrics.sources.tables import read_table
 
 #: Frequent words clustered one by one, and classes.
@@ -155,8 +155,8 @@ def word_classes(texts: DataFrame, singles: dict[bytes, int], classes: np.ndarra
     return listed.select("word", "n", likeliest("p.place", "p.times").alias("class"))
 
 
-def word_paths(docs: DataFrame, words: DataFrame, shared: dict[bytes, int]) -> DataFrame:
-    """``docs`` with ``path`` in place of text, and (at, n, class) of the words in it that are not shared.
+def coded_texts(docs: DataFrame, shared: dict[bytes, int]) -> DataFrame:
+    """``docs`` with ``coded`` in place of text: a path and the words in it that are not shared.
 
     A path holds the position of each shared word and -1 - at for any other word.
     """
@@ -174,7 +174,12 @@ def word_paths(docs: DataFrame, words: DataFrame, shared: dict[bytes, int]) -> D
         return pd.DataFrame(out, columns=["path", "others"])
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
-    coded = stored(docs.select(*kept, code("text").alias("coded"), F.monotonically_increasing_id().alias("path_id")), "word-paths")
+    return docs.select(*kept, code("text").alias("coded"), F.monotonically_increasing_id().alias("path_id"))
+
+
+def word_paths(coded: DataFrame, words: DataFrame) -> DataFrame:
+    """Stored ``coded_texts`` with ``path`` and the (at, n, class) of the words in it that are not shared."""
+    kept = [F.col(f"`{c}`") for c in coded.columns if c not in ("coded", "path_id")]
     others = coded.select("path_id", F.posexplode("coded.others").alias("at", "word")).join(words, "word", "left")
     found = others.groupBy("path_id").agg(F.collect_list(F.struct("at", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", F.lit(-1)).alias("class"))).alias("o"))
     return coded.join(found, "path_id", "left").select(*kept, "coded.path", "o.at", "o.n", "o.class")
@@ -209,7 +214,8 @@ def fit_classes(docs: DataFrame, singles: int = SINGLES, shared: int = SHARED) -
 
     texts = docs.select("text")
     counts = texts.mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(singles).collect()]
+    top = stored(counts.orderBy(F.desc("n"), "word").limit(singles), "frequent-words").collect()
+    top = sorted(((bytes(r["word"]), r["n"]) for r in top), key=lambda t: (-t[1], t[0]))
     codes = {w: n for n, (w, _) in enumerate(top)}
     classes, links = frequent_classes(texts, codes)
     frequent = docs.sparkSession.createDataFrame([(w, n, int(c)) for (w, n), c in zip(top, classes)], "word binary, n long, class int")
@@ -228,7 +234,9 @@ def fit_classes(docs: DataFrame, singles: int = SINGLES, shared: int = SHARED) -
         seen = np.flatnonzero(links)
         yield pd.DataFrame({"link": seen, "n": links[seen]})
 
-    found = word_paths(texts, words, held).mapInPandas(count_links, "link long, n long").groupBy("link").agg(F.sum("n").alias("n")).toPandas()
+    with stored_meanwhile(coded_texts(texts, held), "training-paths") as coded:
+        found = word_paths(coded, words).mapInPandas(count_links, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+        found = stored(found, "class-links").toPandas()
     links = np.zeros((CLASSES + 1) ** 2)
     links[found["link"].to_numpy(dtype=np.int64)] = found["n"]
     links = links.reshape(CLASSES + 1, -1)
@@ -268,7 +276,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         return pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score"])
 
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
-    paths = word_paths(docs.select(row, "text"), model.words, model.shared)
+    paths = word_paths(stored(coded_texts(docs.select(row, "text"), model.shared), "word-paths"), model.words)
     return paths.select("row", score("path", "at", "n", "class").alias("s")).select("row", "s.*")
 
 
