@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from trailmetrics.llm import brown, common, minhash
+from trailmetrics.llm import brown, common, minhash, quality
 from trailmetrics.session import shared_dir
 
 
@@ -45,3 +45,12 @@ def test_class_model_deletes_the_paths_it_learns_from(docs, new_folders):
     model = brown.fit_classes(docs, singles=3, shared=5)
     assert not new_folders() & {"word-paths", "training-paths"}
     assert brown.score_texts(docs, model).count() == 40
+
+
+def test_neighbours_of_words_are_never_stored(docs, monkeypatch):
+    names, run_dir = [], common.run_dir
+    monkeypatch.setattr(common, "run_dir", lambda spark, name: names.append(name) or run_dir(spark, name))
+    words = quality.fit_vectors(docs, 4)
+    ids, vectors, _ = words.shared.value
+    assert len(ids) == len(vectors) == 4 and words.others.count() == 12
+    assert "word-vectors" in names and "neighbours" not in names

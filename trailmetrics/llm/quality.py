@@ -154,24 +154,22 @@ def fit_vectors(docs: DataFrame, shared: int = SHARED) -> WordVectors:
             rows = [(b.astype(np.int8) if small else b).tobytes() for b, small in zip(block, np.abs(block).max(axis=1) < 128)]
             yield pd.DataFrame({"word": known[part], "before": 0, "after": 0, "sums": rows})
 
-    def add_up(batches):
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for word, sums in zip(batch["word"].tolist(), batch["sums"]):
-                total[word] = total.get(word, 0) + np.frombuffer(sums, dtype=np.int8 if len(sums) == WIDTH else np.int32).astype(np.int64)
-        ids = np.array(list(total), dtype=np.int64)
-        vectors = word_vectors(ids, np.array(list(total.values()), dtype=float).reshape(-1, WIDTH)).astype(np.float16)
-        yield pd.DataFrame({"word": ids, "vector": [v.tobytes() for v in vectors]})
+    def from_sums(word: int, parts: list[bytes]) -> bytes:
+        total = sum(np.frombuffer(p, dtype=np.int8 if len(p) == WIDTH else np.int32).astype(np.int64) for p in parts)
+        return word_vectors(np.array([word]), total[None].astype(float)).astype(np.float16).tobytes()
 
     @F.pandas_udf("binary")
-    def from_neighbours(words: pd.Series, near: pd.Series) -> pd.Series:
-        return pd.Series([pack(np.append(word, ids)) for word, ids in zip(words, near)], dtype=object)
-
-    with stored_meanwhile(texts.mapInPandas(sum_neighbours, "word long, before long, after long, sums binary"), "neighbours") as sums:
-        frequent = sums.where("sums is not null").select("word", "sums").repartition("word").mapInPandas(add_up, "word long, vector binary").toPandas()
-        near = sums.where("sums is null").groupBy("word").agg(F.concat(F.collect_list("before"), F.collect_list("after")).alias("near"))
-        others = stored(near.select("word", from_neighbours("word", "near").alias("vector")), "word-vectors")
-    frequent = frequent.sort_values("word")
+    def vector_of(words: pd.Series, near: pd.Series, sums: pd.Series) -> pd.Series:
+        found = [from_sums(word, parts) if len(parts) else pack(np.append(word, ids)) for word, ids, parts in zip(words, near, sums)]
+        return pd.Series(found, dtype=object)
+
+    # dealt by word once, for both kinds; words with sums have no neighbours listed
+    dealt = texts.mapInPandas(sum_neighbours, "word long, before long, after long, sums binary").repartition("word")
+    lists = [F.collect_list(F.when(F.col("sums").isNull(), F.col(c))) for c in ("before", "after")]
+    near = dealt.groupBy("word").agg(F.concat(*lists).alias("near"), F.collect_list("sums").alias("sums"))
+    vectors = stored(near.select("word", (F.size("sums") > 0).alias("shared"), vector_of("word", "near", "sums").alias("vector")), "word-vectors")
+    frequent = vectors.where("shared").select("word", "vector").toPandas().sort_values("word")
+    others = vectors.where("not shared").select("word", "vector")
     vectors = np.frombuffer(b"".join(frequent["vector"]), dtype=np.float16).reshape(-1, WIDTH)
     held.unpersist()
     return WordVectors(docs.sparkSession.sparkContext.broadcast((top, vectors, repeated)), others)
