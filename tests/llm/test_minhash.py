@@ -52,3 +52,10 @@ def test_equal_registers_estimate_the_similarity():
         equal = (minhash.registers(np.unique(a)) == minhash.registers(np.unique(b))).mean()
         chance = minhash.equal_by_chance(len(a), np.array([len(b)]))[0]
         assert abs((equal - chance) / (1 - chance) - true) < 0.12 and 0 < chance < 0.01
+
+
+def test_bands_that_stand_alone_stay_out_of_the_join(spark):
+    bands = spark.range(5000).selectExpr("id as node", "xxhash64(id) as band")
+    both = bands.unionByName(bands.where("node < 7").selectExpr("node + 5000 as node", "band"))
+    met = {r["node"] for r in minhash.bands_met(both).collect()}
+    assert {*range(7), *range(5000, 5007)} <= met and len(met) < 20

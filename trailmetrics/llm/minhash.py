@@ -152,6 +152,27 @@ def cluster_links(members: DataFrame, percent: int, part: int = PART) -> DataFra
             return links
 
 
+def any_of(hashes: DataFrame):
+    """Function of a column of 64-bit hashes: whether each is in column ``key`` of ``hashes``; a few others pass too."""
+    held = hashes.sparkSession.sparkContext.broadcast(hash_bits(hashes))
+
+    @F.pandas_udf("boolean")
+    def among(keys: pd.Series) -> pd.Series:
+        return pd.Series(marked(keys.to_numpy(dtype=np.int64).view(np.uint64), held.value))
+
+    return among
+
+
+def bands_met(bands: DataFrame) -> DataFrame:
+    """``bands`` (node, band) without those that stand alone, except a few.
+
+    Most bands stand alone. A bitmap of the others tells which rows are worth a join, so the rest is
+    shuffled only once, to be counted.
+    """
+    repeated = any_of(bands.groupBy("band").count().where("count > 1").select(F.col("band").alias("key")))
+    return bands.where(repeated("band"))
+
+
 def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 85, part: int = PART) -> DataFrame:
     """(doc_id, n_shingles, component_id) per row of ``docs`` (doc_id, text, any others).
 
@@ -187,20 +208,17 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 85, part: int
     rows = rows.select("doc_id", "text", "node", "s.*")
     # equal sets are compared once
     sets = stored(rows.where("n > 0").groupBy("set").agg(F.min("node").alias("node"), F.min("doc_id").alias("first")), "distinct-sets")
-    bands = rows.select("node", "registers").join(sets.select("node"), "node").select("node", F.explode(bands_of("registers")).alias("band"))
+    # a few copies pass the bitmap; they go once only the bands of several nodes are left, so no registers are shuffled
+    first_ones = any_of(sets.select(F.xxhash64("node").alias("key")))
+    bands = rows.where("n > 0").where(first_ones(F.xxhash64("node"))).select("node", F.explode(bands_of("registers")).alias("band"))
     with stored_meanwhile(bands, "bands") as bands:
-        # most bands stand alone: the others are stored, so that a short list of them is sent to the tasks
-        shared = stored(bands.groupBy("band").agg(F.count("*").alias("size"), F.min("node").alias("head")).where("size > 1"), "shared-bands")
-        met = stored(join_hot(bands, shared, "band", sizes="size").groupBy("node", "head").agg(F.sum("size").alias("degree")), "met")
+        together = stored(bands_met(bands).join(sets.select("node"), "node", "left_semi"), "bands-met")
+    shared = stored(together.groupBy("band").agg(F.count("*").alias("size"), F.min("node").alias("head")).where("size > 1"), "shared-bands")
+    met = stored(join_hot(together, shared, "band", sizes="size").groupBy("node", "head").agg(F.sum("size").alias("degree")), "met")
     clusters = components(met.select(F.col("node").alias("a"), F.col("head").alias("b"))).withColumnRenamed("root", "cluster")
     degrees = met.groupBy("node").agg(F.sum("degree").alias("degree"))
     clusters = stored(clusters.join(degrees, "node").join(rows.select("node", "n"), "node"), "clusters")
-    held = docs.sparkSession.sparkContext.broadcast(hash_bits(clusters.select(F.xxhash64("node").alias("key"))))
-
-    @F.pandas_udf("boolean")
-    def met_others(keys: pd.Series) -> pd.Series:
-        return pd.Series(marked(keys.to_numpy(dtype=np.int64).view(np.uint64), held.value))
-
+    met_others = any_of(clusters.select(F.xxhash64("node").alias("key")))
     # keeps most texts that stand alone out of the shuffle
     texts = rows.where(met_others(F.xxhash64("node"))).select("node", "registers", "text")
     members = texts.join(stored(sliced(clusters, part), "slices"), "node")
