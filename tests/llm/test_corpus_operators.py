@@ -179,6 +179,21 @@ def test_every_word_of_all_documents_adds_to_a_text(spark):
     assert all(joined[n] == pytest.approx(held[n], abs=2e-3) for n in range(31))
 
 
+def test_scores_equal_the_network_on_whole_word_vectors(spark):
+    # made-up texts; with two shared words, most vectors come by the join
+    texts = [" ".join(f"word{(n * k) % 17}{'!' * (n % 2)}" for k in range(12)) + f" once{n}" for n in range(40)]
+    docs = spark.createDataFrame([*enumerate(texts), (40, None)], "doc_id long, text string")
+    words = quality.fit_vectors(docs, 2)
+    pooled = {r["doc_id"]: r["pooled"] for r in quality.pool_texts(docs, words).collect()}
+    x = np.array([pooled[n] for n in range(40)], dtype=float)
+    model = quality.train(x, [n % 2 for n in range(40)])
+    model.words = words
+    assert len(quality.pool_texts(docs, words, model.first_layer()[0]).first()["pooled"]) == 16
+    expected = 1 / (1 + np.exp(-model.logits(x) / model.temperature))
+    scores = {r["doc_id"]: r["score"] for r in quality.text_scores(docs, model).collect()}
+    assert [scores[n] for n in range(40)] == pytest.approx(expected, abs=0.01) and 0 <= scores[40] <= 1
+
+
 def test_license_phrases_and_changed_notice(spark):
     notice = next(iter(licenses.NOTICES)).replace("free of charge", "free of any charge")
     rows = [(1, "Under the MIT license, under the mit License"), (1, None), (2, notice), (3, "under the mit"), (4, "")]

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmetrics.llm.common import hash_bits, marked, stored, stored_meanwhile
+from trailmetrics.llm.common import hash_bits, marked, shuffles_dropped, stored, stored_meanwhile
 from trailmetrics.sources.tables import read_table
 
 #: Frequent words whose vectors every task holds; all others are looked up by a join.
@@ -163,8 +163,9 @@ def fit_vectors(docs: DataFrame, shared: int = SHARED) -> WordVectors:
         found = [from_sums(word, parts) if len(parts) else pack(np.append(word, ids)) for word, ids, parts in zip(words, near, sums)]
         return pd.Series(found, dtype=object)
 
+    # a task sends each shared word's sums once, so one task a core keeps them few however long the texts are;
     # dealt by word once, for both kinds; words with sums have no neighbours listed
-    dealt = texts.mapInPandas(sum_neighbours, "word long, before long, after long, sums binary").repartition("word")
+    dealt = texts.coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInPandas(sum_neighbours, "word long, before long, after long, sums binary").repartition("word")
     lists = [F.collect_list(F.when(F.col("sums").isNull(), F.col(c))) for c in ("before", "after")]
     near = dealt.groupBy("word").agg(F.concat(*lists).alias("near"), F.collect_list("sums").alias("sums"))
     vectors = stored(near.select("word", (F.size("sums") > 0).alias("shared"), vector_of("word", "near", "sums").alias("vector")), "word-vectors")
@@ -175,23 +176,41 @@ def fit_vectors(docs: DataFrame, shared: int = SHARED) -> WordVectors:
     return WordVectors(docs.sparkSession.sparkContext.broadcast((top, vectors, repeated)), others)
 
 
-def pool_texts(docs: DataFrame, words: WordVectors) -> DataFrame:
+def pool_texts(docs: DataFrame, words: WordVectors, onto: np.ndarray | None = None) -> DataFrame:
     """``docs`` with ``pooled``, the mean word vector of the whole text, in place of text.
 
+    With ``onto``, it is that vector times the matrix ``onto``, whose columns have length one. Each word's
+    vector is multiplied before it is sent to the texts, so only the few numbers of the product travel.
     It is zero for texts without known words, null ones included.
     """
-    held = words.shared
+    spark, held = docs.sparkSession, words.shared
+    width, vectors_of, others = WIDTH, unpack, words.others
+    if onto is not None:
+        known, halves, marks = held.value
+        parts = [halves[k : k + 8192].astype(float) @ onto for k in range(0, len(halves), 8192)]
+        held = spark.sparkContext.broadcast((known, np.concatenate([np.zeros((0, onto.shape[1])), *parts]).astype(np.float32), marks))
+        width = onto.shape[1]
+
+        @F.pandas_udf("binary")
+        def multiplied(packed: pd.Series) -> pd.Series:
+            return pd.Series([v.tobytes() for v in (unpack(list(packed)) @ onto).astype(np.float16)], dtype=object)
+
+        def vectors_of(packed: list[bytes]) -> np.ndarray:
+            return np.frombuffer(b"".join(packed), dtype=np.float16).reshape(-1, width).astype(float)
+
+        others = others.select("word", multiplied("vector").alias("vector"))
 
     @F.pandas_udf("n long, total binary, others array<long>, times array<long>")
     def add_shared(texts: pd.Series) -> pd.DataFrame:
-        known, halves, marks = held.value
-        vectors, out = halves.astype(np.float32), []
+        known, vectors, marks = held.value
+        vectors, out = vectors.astype(np.float32, copy=False), []
         for text in texts:
             ids = token_ids(text)
             at = positions(ids, known)
             again = marked(ids.view(np.uint64), marks)
             others, times = np.unique(ids[(at < 0) & again], return_counts=True)
-            total = vectors[at[at >= 0]].sum(axis=0, dtype=np.float64) + vectors_in_place(ids, np.flatnonzero((at < 0) & ~again)).sum(axis=0)
+            alone = vectors_in_place(ids, np.flatnonzero((at < 0) & ~again)).sum(axis=0)
+            total = vectors[at[at >= 0]].sum(axis=0, dtype=np.float64) + (alone if onto is None else alone @ onto)
             out.append((len(ids), total.astype(np.float32).tobytes(), others, times))
         return pd.DataFrame(out, columns=["n", "total", "others", "times"])
 
@@ -201,14 +220,16 @@ def pool_texts(docs: DataFrame, words: WordVectors) -> DataFrame:
         for size, start, often, found in zip(n, total, times, vectors):
             pooled = np.frombuffer(start, dtype=np.float32)
             if found is not None:
-                pooled = pooled + often @ unpack(list(found))
+                pooled = pooled + often @ vectors_of(list(found))
             out.append((pooled / max(size, 1)).astype(np.float32))
         return pd.Series(out, dtype=object)
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
     read = stored(docs.select(*kept, add_shared("text").alias("read"), F.monotonically_increasing_id().alias("text_id")), "pooled-texts")
-    others = read.select("text_id", F.explode(F.arrays_zip("read.others", "read.times")).alias("o")).select("text_id", F.col("o.others").alias("word"), "o.times")
-    found = others.join(words.others, "word").groupBy("text_id").agg(F.collect_list(F.struct("times", "vector")).alias("found"))
+    rare = read.select("text_id", F.explode(F.arrays_zip("read.others", "read.times")).alias("o")).select("text_id", F.col("o.others").alias("word"), "o.times")
+    # dealt by text before they are gathered, as a list of one takes twice the room of its row
+    dealt = rare.join(others, "word").select("text_id", "times", "vector").repartition("text_id")
+    found = dealt.groupBy("text_id").agg(F.collect_list(F.struct("times", "vector")).alias("found"))
     return read.join(found, "text_id", "left").select(*kept, add_others("read.n", "read.total", "found.times", "found.vector").alias("pooled"))
 
 
@@ -223,6 +244,13 @@ class QualityModel:
         w1, b1, w2, b2 = self.layers
         return np.tanh((pooled - self.scale[0]) / self.scale[1] @ w1 + b1) @ w2 + b2
 
+    def first_layer(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(onto, lengths, offset): the first layer is tanh(pooled @ onto * lengths + offset)."""
+        mean, spread = (np.broadcast_to(s, WIDTH) for s in self.scale)
+        weights = self.layers[0] / spread[:, None]
+        lengths = np.maximum(np.linalg.norm(weights, axis=0), 1e-12)
+        return weights / lengths, lengths, self.layers[1] - mean @ weights
+
 
 def train(x: np.ndarray, labels: list[int], hidden: int = 16, steps: int = 400) -> QualityModel:
     """A model of pooled texts fitted by full-batch Adam; every fifth text only sets the temperature."""
@@ -269,22 +297,24 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> Quali
     chosen = known.where(~is_held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
     words = fit_vectors(docs)
-    rows = pool_texts(texts, words).orderBy(F.xxhash64("doc_id"), "doc_id").select("pooled", "quality").collect()
+    with shuffles_dropped(docs.sparkSession):
+        rows = pool_texts(texts, words).orderBy(F.xxhash64("doc_id"), "doc_id").select("pooled", "quality").collect()
     model = train(np.array([r["pooled"] for r in rows], dtype=float), [r["quality"] for r in rows])
     model.words = words
     return model
 
 
-def probability(pooled, model: QualityModel):
-    """Column of the probability of good quality from a column of pooled texts."""
-    network = QualityModel(model.layers, model.scale, model.temperature)
+def text_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """``docs`` with ``score``, the probability of good quality, in place of text."""
+    (onto, lengths, offset), (_, _, w2, b2), temperature = model.first_layer(), model.layers, model.temperature
 
     @F.pandas_udf("double")
     def score(rows: pd.Series) -> pd.Series:
-        x = np.array(rows.tolist(), dtype=float).reshape(-1, WIDTH)
-        return pd.Series(1 / (1 + np.exp(-np.clip(network.logits(x) / network.temperature, -50, 50))), dtype="float64")
+        x = np.array(rows.tolist(), dtype=float).reshape(-1, len(lengths))
+        logits = np.tanh(x * lengths + offset) @ w2 + b2
+        return pd.Series(1 / (1 + np.exp(-np.clip(logits / temperature, -50, 50))), dtype="float64")
 
-    return score(pooled)
+    return pool_texts(docs, model.words, onto).withColumn("score", score("pooled")).drop("pooled")
 
 
 def score_quality(docs: DataFrame, model: QualityModel, into: str = "quality_score") -> DataFrame:
@@ -292,14 +322,14 @@ def score_quality(docs: DataFrame, model: QualityModel, into: str = "quality_sco
 
     Whole texts are read; null and empty texts get the score of a text without known words.
     """
-    pooled = pool_texts(docs.select(F.struct("*").alias("row"), "text"), model.words)
+    scored = text_scores(docs.select(F.struct("*").alias("row"), "text"), model)
     kept = [F.col(f"row.`{c}`") for c in docs.columns if c != into]
-    return pooled.select(*kept, probability(F.col("pooled"), model).alias(into))
+    return scored.select(*kept, F.col("score").alias(into))
 
 
 def score_documents(spark: SparkSession, root: str, least: float = 0.3) -> DataFrame:
     """Quality score of every document, and whether it reaches ``least``."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     model = fit_quality(docs, read_table(spark, root, "labels"))
-    scored = pool_texts(docs, model.words).select("doc_id", probability(F.col("pooled"), model).alias("score"))
+    scored = text_scores(docs, model)
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
